@@ -114,10 +114,22 @@ def station_totals(readings_f: DataFrame, key: str = "station") -> DataFrame:
     )
 
 
+def _means():
+    return (
+        F.try_divide(F.col("temp_sum"), F.col("n")),
+        F.try_divide(F.col("humidity_sum"), F.col("n")),
+    )
+
+
+def totals_with_sentence(totals: DataFrame) -> DataFrame:
+    """``station, temp_sum, humidity_sum, n, value``: totals and their sentence."""
+    avg_t, avg_h = _means()
+    return totals.select("station", "temp_sum", "humidity_sum", "n", averages_sentence(avg_t, avg_h).alias("value"))
+
+
 def averages_from_totals(totals: DataFrame) -> DataFrame:
     """``station, n, avg_temp_f, avg_humidity, value`` from running totals."""
-    avg_t = F.try_divide(F.col("temp_sum"), F.col("n"))
-    avg_h = F.try_divide(F.col("humidity_sum"), F.col("n"))
+    avg_t, avg_h = _means()
     return totals.select(
         "station",
         "n",
