@@ -71,8 +71,8 @@ def int32_from_text(text: Column, any_script_digits: bool = False) -> Column:
     """
     pattern = UNICODE_INTEGER if any_script_digits else ASCII_INTEGER
     digits = ascii_digits(text) if any_script_digits else text
-    wide = F.when(text.rlike(pattern), digits.try_cast("bigint"))
-    return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
+    # try_cast gives NULL on overflow, so the range check costs nothing extra.
+    return F.when(text.rlike(pattern), digits.try_cast("int"))
 
 
 def int64_from_text(text: Column) -> Column:

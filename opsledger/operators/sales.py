@@ -41,42 +41,79 @@ WHERE ville = :city AND prix >= :min_price
 """
 
 
+_FIELDS = "_fields"
+
+
+def _with_price(lines: DataFrame) -> DataFrame:
+    """Split every line once at spaces and type its fourth field as ``prix``.
+
+    ``prix`` is NULL exactly on the lines the rule rejects: a valid line's
+    fourth field is a non-empty integer, so the plain split agrees with the
+    rule's split (which drops trailing empty fields) wherever it matters.
+    The split and the price are separate projections, so the optimizer
+    keeps the split as one computed column instead of repeating it inside
+    every expression that reads a field.
+    """
+    staged = lines.select("*", F.split(F.col("value"), " ", -1).alias(_FIELDS))
+    price_text = F.get(F.col(_FIELDS), 3)
+    return staged.select("*", int32_from_text(price_text, any_script_digits=True).alias("prix"))
+
+
+def _reject_reason():
+    """Why a line with a NULL ``prix`` fails the rule."""
+    kept = split_dropping_trailing_empty(F.col("value"), " ")
+    return (
+        F.when(F.col("value") == "", F.lit("empty line"))
+        .when(F.size(kept) < 4, F.lit("fewer than four fields"))
+        .when(~field(F.col(_FIELDS), 4).rlike(UNICODE_INTEGER), F.lit("price is not an integer"))
+        .otherwise(F.lit("price outside the 32-bit range"))
+    )
+
+
 def parse_sale_lines(lines: DataFrame) -> DataFrame:
     """Apply the sales line rule to every line, keeping all lines.
 
     Adds ``date, ville, produit, prix`` (NULL on rejected lines) and
-    ``reject_reason`` (NULL on valid lines) in one projection.
+    ``reject_reason`` (NULL on valid lines).
     """
-    fields = split_dropping_trailing_empty(F.col("value"), " ")
-    price_text = field(fields, 4)
-    prix = int32_from_text(price_text, any_script_digits=True)
-    reason = (
-        F.when(F.col("value") == "", F.lit("empty line"))
-        .when(F.size(fields) < 4, F.lit("fewer than four fields"))
-        .when(~price_text.rlike(UNICODE_INTEGER), F.lit("price is not an integer"))
-        .when(prix.isNull(), F.lit("price outside the 32-bit range"))
-    )
-    return lines.select(
-        "*",
-        field(fields, 1).alias("date"),
-        field(fields, 2).alias("ville"),
-        field(fields, 3).alias("produit"),
-        prix.alias("prix"),
-        reason.alias("reject_reason"),
+    priced = _with_price(lines)
+    valid = F.col("prix").isNotNull()
+    fields = F.col(_FIELDS)
+    return priced.select(
+        *lines.columns,
+        F.when(valid, field(fields, 1)).alias("date"),
+        F.when(valid, field(fields, 2)).alias("ville"),
+        F.when(valid, field(fields, 3)).alias("produit"),
+        "prix",
+        F.when(~valid, _reject_reason()).alias("reject_reason"),
     )
 
 
 def typed_sales(lines: DataFrame) -> DataFrame:
     """Valid sales lines as ``line_id, date, ville, produit, prix``."""
-    parsed = parse_sale_lines(lines)
-    return parsed.where(F.col("reject_reason").isNull()).select(*SALE_COLUMNS)
+    fields = F.col(_FIELDS)
+    return (
+        _with_price(lines)
+        .where(F.col("prix").isNotNull())
+        .select(
+            "line_id",
+            field(fields, 1).alias("date"),
+            field(fields, 2).alias("ville"),
+            field(fields, 3).alias("produit"),
+            "prix",
+        )
+    )
 
 
 def rejected_sales(lines: DataFrame) -> DataFrame:
-    """Rejected lines as ``line_id, file_name, line_no, raw, reason``."""
-    parsed = parse_sale_lines(lines)
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", F.col("value").alias("raw"), F.col("reject_reason").alias("reason")
+    """Rejected lines as ``line_id, file_name, line_no, raw, reason``.
+
+    The reason is worked out only for the rejected lines.
+    """
+    return (
+        _with_price(lines)
+        .where(F.col("prix").isNull())
+        .select("line_id", "file_name", "line_no", F.col("value").alias("raw"), _reject_reason().alias("reason"))
     )
 
 
@@ -129,11 +166,10 @@ def sales_at_or_above(sales: DataFrame, city: str, min_price: int) -> DataFrame:
 
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, valid and rejected lines, and revenue of the valid ones."""
-    parsed = parse_sale_lines(lines)
-    valid = F.col("reject_reason").isNull()
-    return parsed.groupBy("file_name").agg(
+    valid = F.col("prix").isNotNull()
+    return _with_price(lines).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(~valid).alias("n_rejected"),
-        F.sum(F.when(valid, F.col("prix").cast("bigint"))).alias("revenue"),
+        F.sum(F.col("prix").cast("bigint")).alias("revenue"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from opsledger.functions.fields import field, split_dropping_trailing_empty
-from opsledger.functions.numbers import is_java_double, java_double
+from opsledger.functions.numbers import java_double
 from opsledger.functions.text import averages_sentence
 
 HOT_THRESHOLD_C = 30.0
@@ -33,46 +33,73 @@ READING_SCHEMA = StructType(
 )
 
 
+_FIELDS = "_fields"
+
+
+def _with_values(messages: DataFrame) -> DataFrame:
+    """Split every message once at commas and type its second and third fields.
+
+    ``temperature`` and ``humidity`` are both non-NULL exactly on the
+    messages the rule accepts: a valid third field is a non-empty number,
+    so the plain split agrees with the rule's split (which drops trailing
+    empty fields) wherever it matters. Split and typing are separate
+    projections, so the split is computed once per message.
+    """
+    staged = messages.select("*", F.split(F.col("msg_value"), ",", -1).alias(_FIELDS))
+    fields = F.col(_FIELDS)
+    return staged.select(
+        "*",
+        java_double(field(fields, 2)).alias("temperature"),
+        java_double(field(fields, 3)).alias("humidity"),
+    )
+
+
+def _is_valid():
+    return F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
+
+
+def _reject_reason():
+    """Why a message with a NULL value fails the rule."""
+    kept = split_dropping_trailing_empty(F.col("msg_value"), ",")
+    return (
+        F.when(F.col("msg_value").isNull(), F.lit("null message"))
+        .when(F.size(kept) < 3, F.lit("fewer than three fields"))
+        .when(F.col("temperature").isNull(), F.lit("temperature is not a number"))
+        .otherwise(F.lit("humidity is not a number"))
+    )
+
+
 def parse_weather_messages(messages: DataFrame) -> DataFrame:
     """Apply the message rule to every message, keeping all messages.
 
     Adds ``station, temperature, humidity`` (NULL on rejected messages) and
-    ``reject_reason`` (NULL on valid ones) in one projection.
+    ``reject_reason`` (NULL on valid ones).
     """
-    value = F.col("msg_value")
-    fields = split_dropping_trailing_empty(value, ",")
-    temp_text, hum_text = field(fields, 2), field(fields, 3)
-    reason = (
-        F.when(value.isNull(), F.lit("null message"))
-        .when(F.size(fields) < 3, F.lit("fewer than three fields"))
-        .when(~is_java_double(temp_text), F.lit("temperature is not a number"))
-        .when(~is_java_double(hum_text), F.lit("humidity is not a number"))
-    )
-    valid = reason.isNull()
-    return messages.select(
-        "*",
-        F.when(valid, field(fields, 1)).alias("station"),
-        F.when(valid, java_double(temp_text)).alias("temperature"),
-        F.when(valid, java_double(hum_text)).alias("humidity"),
-        reason.alias("reject_reason"),
+    valid = _is_valid()
+    return _with_values(messages).select(
+        *messages.columns,
+        F.when(valid, field(F.col(_FIELDS), 1)).alias("station"),
+        F.when(valid, F.col("temperature")).alias("temperature"),
+        F.when(valid, F.col("humidity")).alias("humidity"),
+        F.when(~valid, _reject_reason()).alias("reject_reason"),
     )
 
 
 def weather_readings(messages: DataFrame) -> DataFrame:
     """Valid messages as ``record_id, station, temperature, humidity`` (°C, %)."""
     return (
-        parse_weather_messages(messages)
-        .where(F.col("reject_reason").isNull())
-        .select(*READING_COLUMNS)
+        _with_values(messages)
+        .where(_is_valid())
+        .select("record_id", field(F.col(_FIELDS), 1).alias("station"), "temperature", "humidity")
     )
 
 
 def weather_rejects(messages: DataFrame) -> DataFrame:
-    """Rejected messages as ``record_id, raw, reason``."""
+    """Rejected messages as ``record_id, raw, reason``; reasons only for these."""
     return (
-        parse_weather_messages(messages)
-        .where(F.col("reject_reason").isNotNull())
-        .select("record_id", F.col("msg_value").alias("raw"), F.col("reject_reason").alias("reason"))
+        _with_values(messages)
+        .where(~_is_valid())
+        .select("record_id", F.col("msg_value").alias("raw"), _reject_reason().alias("reason"))
     )
 
 
@@ -188,9 +215,8 @@ def json_readings(records: DataFrame) -> DataFrame:
 
 def reject_rate(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Per topic partition: messages, valid readings, rejects and hot readings."""
-    parsed = parse_weather_messages(messages)
-    valid = F.col("reject_reason").isNull()
-    return parsed.groupBy("kpart").agg(
+    valid = _is_valid()
+    return _with_values(messages).groupBy("kpart").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(~valid).alias("n_rejected"),
