@@ -132,8 +132,9 @@ def infer_incident_schema(lines: DataFrame) -> DataFrame:
     A column is ``int`` when every non-NULL value is an optional sign and
     ASCII digits within 32 bits, else ``bigint`` within 64 bits, else
     ``double`` when every value is a decimal number, else ``date`` when every
-    value is a real ``yyyy-MM-dd`` date, else ``string``; a column with no
-    value is ``string``. One aggregate pass computes all five columns.
+    value is a real ``yyyy-MM-dd`` date, else ``string``. NULL fields are
+    left out of every check; a column with no value is ``string``. One
+    aggregate pass computes all five columns.
     """
     layouts = header_layouts(lines)
     names = layouts[0] if len(layouts) == 1 else list(INCIDENT_COLUMNS)
@@ -142,12 +143,13 @@ def infer_incident_schema(lines: DataFrame) -> DataFrame:
     for name in names:
         value = F.col(name)
         wide = int64_from_text(value)
+        present = value.isNotNull()
         checks += [
             F.count(value).alias(f"{name}__n"),
-            F.count_if(~F.coalesce(wide.between(INT32_MIN, INT32_MAX), F.lit(False))).alias(f"{name}__int"),
-            F.count_if(wide.isNull()).alias(f"{name}__bigint"),
-            F.count_if(~value.rlike(DECIMAL_NUMBER)).alias(f"{name}__double"),
-            F.count_if(iso_date(value).isNull()).alias(f"{name}__date"),
+            F.count_if(present & ~F.coalesce(wide.between(INT32_MIN, INT32_MAX), F.lit(False))).alias(f"{name}__int"),
+            F.count_if(present & wide.isNull()).alias(f"{name}__bigint"),
+            F.count_if(present & ~value.rlike(DECIMAL_NUMBER)).alias(f"{name}__double"),
+            F.count_if(present & iso_date(value).isNull()).alias(f"{name}__date"),
         ]
     summary = records.agg(*checks)
 
