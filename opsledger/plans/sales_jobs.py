@@ -11,7 +11,7 @@ from opsledger.session import run_folder
 from opsledger.sources.tables import sale_lines
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
-from opsledger.streaming.runs import run_available
+from opsledger.streaming.runs import run_available_together
 from opsledger.streaming.store import VersionedStore
 
 DEFAULT_CITY = "Velmora"
@@ -150,8 +150,9 @@ def sales_stream_by_city_year(spark: SparkSession, folder: str, arrivals: int =
 
     for k in range(arrivals):
         replay.land(k)
-        run_available(totals_writer(), f"{run}/checkpoints/totals")
-        run_available(rejects_writer(), f"{run}/checkpoints/rejects")
+        run_available_together(
+            [(totals_writer(), f"{run}/checkpoints/totals"), (rejects_writer(), f"{run}/checkpoints/rejects")]
+        )
 
     changes = read_changelog(spark, changelog, CITY_YEAR_SCHEMA)
     return latest_per_key(changes, ["ville", "annee"]).drop("batch_id")

@@ -13,7 +13,7 @@ from opsledger.session import run_folder
 from opsledger.sources.tables import weather_json_records, weather_messages
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
-from opsledger.streaming.runs import observed_batches, run_available
+from opsledger.streaming.runs import observed_batches, run_available, run_available_together
 
 DEFAULT_ARRIVALS = 3
 
@@ -123,9 +123,10 @@ def run_station_stream(
     taps: list[dict] = []
     for k in range(arrivals):
         replay.land(k)
-        query = run_available(totals_writer(), f"{run}/checkpoints/totals")
-        taps += observed_batches(query, {"hot_readings": "n_rows", "station_updates": "n_updates"})
-        run_available(rejects_writer(), f"{run}/checkpoints/rejects")
+        totals, _ = run_available_together(
+            [(totals_writer(), f"{run}/checkpoints/totals"), (rejects_writer(), f"{run}/checkpoints/rejects")]
+        )
+        taps += observed_batches(totals, {"hot_readings": "n_rows", "station_updates": "n_updates"})
 
     return WeatherStreamRun(
         changes=read_changelog(spark, changelog, STATION_CHANGE_SCHEMA),

@@ -25,6 +25,28 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def run_available_together(runs: list[tuple[DataStreamWriter, str]]) -> list[StreamingQuery]:
+    """Start several independent queries, each on its own checkpoint, and drain them all.
+
+    The queries run side by side in the session, so their start-up and
+    commit work overlaps. If one fails, the others are still waited for
+    before the first failure is raised.
+    """
+    queries = [
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        for writer, checkpoint in runs
+    ]
+    failure = None
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as exc:  # wait for the rest, then raise the first failure
+            failure = failure or exc
+    if failure is not None:
+        raise failure
+    return queries
+
+
 def observed_batches(query: StreamingQuery, names: dict[str, str]) -> list[dict]:
     """Per micro-batch metrics from ``Dataset.observe`` taps on a finished run.
 
