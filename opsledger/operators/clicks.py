@@ -67,6 +67,15 @@ def latest_counts(changes: DataFrame, order: tuple[str, ...] = ("msg_offset", "k
     ).select("user_id", F.col("latest.clicks").alias("clicks"), *[F.col(f"latest.{c}").alias(c) for c in order])
 
 
+def top_users(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the most clicks, ties by user id.
+
+    Planned as a top-k: each task keeps its best ``k`` rows and one final
+    step merges them, so no full sort of the counts table happens.
+    """
+    return counts.select("user_id", "clicks").orderBy(F.desc("clicks"), F.asc("user_id")).limit(k)
+
+
 def lookup_counts(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Answer each request with the user's count; 0 when unknown, empty or NULL.
 

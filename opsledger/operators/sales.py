@@ -117,6 +117,15 @@ def rejected_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """``file_name, reason, n_lines``: rejected lines counted per source file and reason.
+
+    Counts combine map-side, so a broken file with many rejected lines adds
+    one partial row per task.
+    """
+    return rejected_sales(lines).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def line_count(lines: DataFrame) -> DataFrame:
     """Number of raw lines, before any parsing, as ``total_ventes``."""
     return lines.agg(F.count(F.lit(1)).alias("total_ventes"))

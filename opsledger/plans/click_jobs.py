@@ -24,6 +24,7 @@ from opsledger.streaming.runs import observed_batches, run_available
 from opsledger.streaming.store import VersionedStore
 
 DEFAULT_ARRIVALS = 3
+TOP_USERS = 10
 
 COUNT_CHANGE_SCHEMA = StructType(
     [
@@ -134,6 +135,11 @@ def clicks_latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clicks_top_users(spark: SparkSession, folder: str, k: int = TOP_USERS) -> DataFrame:
+    """The users with the most clicks in the current counts, for the click dashboard."""
+    return clicks.top_users(current_counts(spark, folder), k)
+
+
 def clicks_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each lookup request answered from the current counts; 0 when unknown."""
     return clicks.lookup_counts(lookup_requests(spark, folder), current_counts(spark, folder))

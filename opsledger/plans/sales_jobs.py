@@ -50,6 +50,11 @@ def sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+def sales_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines per source file and reason, to see which feed breaks and how."""
+    return sales.rejects_by_reason(sale_lines(spark, folder))
+
+
 def sales_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per city."""
     return sales.revenue_by_city(sales.typed_sales(sale_lines(spark, folder)))

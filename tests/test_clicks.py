@@ -125,3 +125,16 @@ def test_hot_user_counts_whole(spark, table_folder):
     folder = table_folder(click_msgs=(rows, CLICK_SCHEMA))
     got = {r.user_id: r.clicks for r in click_jobs.click_counts_backfill(spark, folder).collect()}
     assert got["hot"] == 5000 and len(got) == 101
+
+
+def test_top_users_rank_by_clicks_then_id(spark, table_folder):
+    # Made-up changelog with ties in the counts.
+    log = [(i, 0, i, f"user{i % 13}", encode(100 - (i % 13) // 2)) for i in range(1, 40)]
+    folder = table_folder(click_count_log=(log, LOG_SCHEMA))
+    latest = {}
+    for _, _, offset, user, raw in log:
+        latest[user] = int.from_bytes(raw, "big", signed=True)
+    want = sorted(latest.items(), key=lambda kv: (-kv[1], kv[0]))
+    got = [(r.user_id, r.clicks) for r in click_jobs.clicks_top_users(spark, folder).collect()]
+    assert got == want[:10]
+    assert [(r.user_id, r.clicks) for r in click_jobs.clicks_top_users(spark, folder, k=3).collect()] == want[:3]

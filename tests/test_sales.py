@@ -183,3 +183,12 @@ def test_hot_city_is_one_group_of_all_its_lines(spark, table_folder):
         totals[sale[1]] += sale[3]
     got = {r.ville: r.total_prix for r in sales_jobs.sales_by_city(spark, folder).collect()}
     assert got == dict(totals)
+
+
+def test_rejects_by_reason_count_every_rejected_line(spark, table_folder):
+    folder = folder_with_lines(table_folder)
+    rejects = sales_jobs.sales_rejects(spark, folder).collect()
+    want = Counter((r.file_name, r.reason) for r in rejects)
+    got = {(r.file_name, r.reason): r.n_lines for r in sales_jobs.sales_rejects_by_reason(spark, folder).collect()}
+    assert got == dict(want)
+    assert sum(got.values()) == sum(1 for _, _, _, v in sale_rows() if expected_sale(v) is None)
