@@ -154,6 +154,23 @@ def revenue_by_city_year_unordered(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_file_city_year(lines: DataFrame) -> DataFrame:
+    """``file_name, ville, annee, total_prix`` over raw lines, in one pass.
+
+    Rejected lines fall into their file's group with a NULL ``ville`` (a
+    valid line always has a city, possibly empty), so every file gets at
+    least one row even when none of its lines is valid.
+    """
+    priced = _with_price(lines)
+    valid = F.col("prix").isNotNull()
+    fields = F.col(_FIELDS)
+    return priced.groupBy(
+        "file_name",
+        F.when(valid, field(fields, 2)).alias("ville"),
+        F.when(valid, day_first_year(field(fields, 1))).alias("annee"),
+    ).agg(F.sum(F.col("prix").cast("bigint")).alias("total_prix"))
+
+
 def revenue_by_city_year(sales: DataFrame) -> DataFrame:
     """``ville, annee, total_prix`` ordered by city, then year with NULL first."""
     return revenue_by_city_year_unordered(sales).orderBy(

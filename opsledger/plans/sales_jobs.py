@@ -167,22 +167,28 @@ def merge_sales_files(store: VersionedStore, arriving: DataFrame) -> int:
     """Merge newly arrived sales lines into stored revenue per city and year.
 
     Lines of files already merged are skipped (left anti join on the list
-    of merged files); the new totals are added to the stored ones by a
-    union and regrouping, which keeps the NULL year an ordinary group.
-    Returns the committed version number.
+    of merged files). The new lines are read once: their totals per file,
+    city and year are staged, and both the added totals and the newly
+    merged files come from that small staged table. New totals are added
+    to the stored ones by a union and regrouping, which keeps the NULL
+    year an ordinary group. Returns the committed version number.
     """
+    spark = arriving.sparkSession
     base = store.current_version()
+    version = 0 if base is None else base + 1
     merged_files = store.read("files", base)
     new_lines = arriving.join(merged_files, "file_name", "left_anti")
-    delta = sales.revenue_by_city_year_unordered(sales.typed_sales(new_lines))
+    staged = f"{store.path}/staging/v={version}"
+    sales.revenue_by_file_city_year(new_lines).write.mode("overwrite").parquet(staged)
+    per_file = spark.read.parquet(staged)
+    delta = per_file.where(F.col("ville").isNotNull()).select("ville", "annee", "total_prix")
     totals = (
         store.read("totals", base)
         .unionByName(delta)
         .groupBy("ville", "annee")
         .agg(F.sum("total_prix").alias("total_prix"))
     )
-    files = merged_files.unionByName(new_lines.select("file_name").distinct())
-    version = 0 if base is None else base + 1
+    files = merged_files.unionByName(per_file.select("file_name").distinct())
     store.commit(version, {"totals": totals, "files": files})
     return version
 
