@@ -42,9 +42,7 @@ def is_blank(value):
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """Record lines with their CSV ``fields``: headers and blank lines removed."""
-    return lines.where((F.col("line_no") != HEADER_LINE_NO) & ~is_blank(F.col("value"))).withColumn(
-        "fields", csv_fields(F.col("value"))
-    )
+    return lines.where(is_record()).withColumn("fields", csv_fields(F.col("value")))
 
 
 def header_layouts(lines: DataFrame) -> list[list[str]]:
@@ -65,15 +63,27 @@ def header_layouts(lines: DataFrame) -> list[list[str]]:
     return [list(row.names) for row in headers]
 
 
-def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS) -> DataFrame:
+def is_record():
+    """True on record lines: not a file's header line and not blank."""
+    return (F.col("line_no") != HEADER_LINE_NO) & ~is_blank(F.col("value"))
+
+
+def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: bool = False) -> DataFrame:
     """Record lines with one text column per name, taken from the headers.
 
     With one header layout the positions are fixed in the plan; with
     several, records are joined to their file's header and each column is
     picked by the position of its name there. Without any header, the
-    names are taken in their usual order.
+    names are taken in their usual order. With ``keep_other_lines``,
+    header and blank lines stay too, with NULL fields and ``is_record``
+    false, so a single pass can also see every file.
     """
-    records = record_lines(lines)
+    if keep_other_lines:
+        records = lines.withColumn("is_record", is_record()).withColumn(
+            "fields", F.when(F.col("is_record"), csv_fields(F.col("value")))
+        )
+    else:
+        records = record_lines(lines).withColumn("is_record", F.lit(True))
     layouts = header_layouts(lines)
     if len(layouts) <= 1:
         layout = layouts[0] if layouts else list(names)
@@ -88,7 +98,7 @@ def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS) -> DataFrame:
         records = records.join(headers, "file_name", "left")
         picks = [F.get(F.col("fields"), F.array_position("header", name).cast("int") - 1) for name in names]
     return records.select(
-        "line_id", "file_name", "line_no", "value", "fields", *[p.alias(n) for p, n in zip(picks, names)]
+        "line_id", "file_name", "line_no", "value", "fields", "is_record", *[p.alias(n) for p, n in zip(picks, names)]
     )
 
 
@@ -210,6 +220,22 @@ def incidents_by_service_year(incidents: DataFrame) -> DataFrame:
     )
 
 
+def counts_by_file_service_year(lines: DataFrame) -> DataFrame:
+    """``file_name, service, year, nb_incidents`` over raw lines, in one pass.
+
+    Header and blank lines fall into their file's group with NULL service
+    and year and count nothing, so every file gets at least one row even
+    when it holds no record.
+    """
+    named = named_fields(lines, keep_other_lines=True)
+    record = F.col("is_record")
+    return named.groupBy(
+        "file_name",
+        F.when(record, F.col("service")).alias("service"),
+        F.when(record, F.year(iso_date(F.col("date")))).alias("year"),
+    ).agg(F.count_if(record).alias("nb_incidents"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Record lines without exactly five fields or with a non-integer first field.
 

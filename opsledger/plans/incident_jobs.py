@@ -153,20 +153,27 @@ def merge_incident_files(store: VersionedStore, arriving_lines: DataFrame) -> in
     """Add the record counts of newly arrived export files to the stored counts.
 
     Files already merged are skipped by a left anti join on the list of
-    merged files, which is committed together with the counts.
+    merged files, which is committed together with the counts. The new
+    lines are read once: their counts per file, department and year are
+    staged, and both the added counts and the newly merged files (header
+    only files included) come from that small staged table.
     """
+    spark = arriving_lines.sparkSession
     base = store.current_version()
+    version = 0 if base is None else base + 1
     merged_files = store.read("files", base)
     new_lines = arriving_lines.join(merged_files, "file_name", "left_anti")
-    delta = incidents.incidents_by_service_year(incidents.typed_incidents(new_lines))
+    staged = f"{store.path}/staging/v={version}"
+    incidents.counts_by_file_service_year(new_lines).write.mode("overwrite").parquet(staged)
+    per_file = spark.read.parquet(staged)
+    delta = per_file.where(F.col("nb_incidents") > 0).select("service", "year", "nb_incidents")
     counts = (
         store.read("counts", base)
         .unionByName(delta)
         .groupBy("service", "year")
         .agg(F.sum("nb_incidents").alias("nb_incidents"))
     )
-    files = merged_files.unionByName(new_lines.select("file_name").distinct())
-    version = 0 if base is None else base + 1
+    files = merged_files.unionByName(per_file.select("file_name").distinct())
     store.commit(version, {"counts": counts, "files": files})
     return version
 

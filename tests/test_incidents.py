@@ -4,7 +4,9 @@ import csv
 import datetime
 from collections import Counter
 
+from opsledger.operators import incidents
 from opsledger.plans import incident_jobs
+from opsledger.sources.tables import incident_lines
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, value string"
 HEADER = "Id,titre,description,service,date"
@@ -168,3 +170,16 @@ def test_stream_and_merge_equal_the_batch_counts(spark, table_folder):
     )
     merged = incident_jobs.incident_counts_merge(spark, folder, groups=2)
     assert sorted((tuple(r) for r in merged.collect()), key=lambda r: str(r)) == by_pair
+
+
+def test_per_file_counts_keep_files_without_records(spark, table_folder):
+    rows = export_rows() + [(100, "empty.csv", 1, HEADER), (101, "empty.csv", 2, "  ")]
+    folder = table_folder(incident_csv=(rows, LINE_SCHEMA))
+    per_file = incidents.counts_by_file_service_year(incident_lines(spark, folder)).collect()
+    assert {r.file_name for r in per_file} == {"a.csv", "b.csv", "empty.csv"}
+    assert [r.nb_incidents for r in per_file if r.file_name == "empty.csv"] == [0]
+    totals = Counter()
+    for r in per_file:
+        totals[(r.service, r.year)] += r.nb_incidents
+    want = Counter((r["service"], d.year if (d := real_date(r["date"])) else None) for r in expected_records())
+    assert +totals == want
