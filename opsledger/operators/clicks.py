@@ -54,17 +54,22 @@ def decode_count_log(log: DataFrame) -> DataFrame:
     ).where(F.col("user_id").isNotNull() & F.col("clicks").isNotNull())
 
 
-def latest_counts(changes: DataFrame, order: tuple[str, ...] = ("msg_offset", "kpart")) -> DataFrame:
-    """The last value per user: the row with the greatest ``order`` wins.
+def latest_counts(changes: DataFrame) -> DataFrame:
+    """The last value per user: the row with the greatest ``msg_offset`` wins.
 
     Latest, not largest: after a counter restart the lower, later total is
-    kept. Exact redelivered copies share their position and change nothing.
-    ``max_by`` combines map-side, so a hot user is one partial row per task.
+    kept. A user's records all stay in one topic partition, so offsets
+    order them; exact redelivered copies share an offset and a value and
+    change nothing. Each ``max_by`` pairs two fixed-width values, so the
+    plan is a hash aggregate that combines map-side: a hot user is one
+    partial row per task, and no task sorts its input.
     """
-    position = F.struct(*order)
+    offset = F.col("msg_offset")
     return changes.groupBy("user_id").agg(
-        F.max_by(F.struct("clicks", *order), position).alias("latest")
-    ).select("user_id", F.col("latest.clicks").alias("clicks"), *[F.col(f"latest.{c}").alias(c) for c in order])
+        F.max_by("clicks", offset).alias("clicks"),
+        F.max(offset).alias("msg_offset"),
+        F.max_by("kpart", offset).alias("kpart"),
+    )
 
 
 def top_users(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -181,7 +181,7 @@ def upsert_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> Non
     base = store.current_version(before=batch_id)
     columns = CURRENT_COUNTS_SCHEMA.fieldNames()
     stored = store.read("counts", base).withColumn("stored", F.lit(True))
-    incoming = clicks.latest_counts(clicks.decode_count_log(batch), ("msg_offset", "kpart"))
+    incoming = clicks.latest_counts(clicks.decode_count_log(batch))
     incoming = incoming.select(*[F.col(c).alias(f"new_{c}") for c in columns], F.lit(True).alias("arrived"))
     joined = stored.join(incoming, stored["user_id"] == incoming["new_user_id"], "full_outer")
     later = F.struct("new_msg_offset", "new_kpart") > F.struct("msg_offset", "kpart")
