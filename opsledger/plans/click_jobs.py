@@ -66,7 +66,7 @@ class ClickStreamRun:
 
     def counts(self) -> DataFrame:
         """The last published total of every user."""
-        return latest_per_key(self.changes, "user_id").select("user_id", "clicks")
+        return latest_per_key(self.changes.select("user_id", "clicks", "batch_id"), "user_id").select("user_id", "clicks")
 
 
 def run_click_stream(

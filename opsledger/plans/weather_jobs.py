@@ -84,7 +84,7 @@ class WeatherStreamRun:
     taps: list[dict]
 
     def totals(self) -> DataFrame:
-        return latest_per_key(self.changes, "station").select(*TOTAL_COLUMNS)
+        return latest_per_key(self.changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
 
 
 def run_station_stream(
@@ -203,5 +203,5 @@ def weather_json_averages(spark: SparkSession, folder: str, arrivals: int = DEFA
         replay.land(k)
         run_available(writer(), f"{run}/checkpoint")
     changes = read_changelog(spark, changelog, JSON_CHANGE_SCHEMA)
-    totals = latest_per_key(changes, "station").select(*TOTAL_COLUMNS)
+    totals = latest_per_key(changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
     return weather.averages_from_totals(totals)

@@ -41,11 +41,16 @@ def read_changelog(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def latest_per_key(changes: DataFrame, keys: str | list[str], order: str = BATCH_COLUMN) -> DataFrame:
     """The row with the greatest ``order`` for each key, other columns kept.
 
-    NULL is an ordinary key value. ``max_by`` over a struct combines
-    map-side, so a key with many updates adds one partial row per task
-    rather than one hot task.
+    NULL is an ordinary key value. A key occurs at most once per batch, so
+    taking each column's value at the greatest ``order`` (one ``max_by``
+    per column) gives that row. With fixed-width value columns the plan is
+    a hash aggregate that combines map-side, so a key with many updates
+    adds one partial row per task rather than one hot task; select only
+    the columns needed before calling to keep it so.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    values = [c for c in changes.columns if c not in keys]
-    latest = F.max_by(F.struct(*values), F.col(order)).alias("latest")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+    values = [c for c in changes.columns if c not in keys and c != order]
+    position = F.col(order)
+    return changes.groupBy(*keys).agg(
+        *[F.max_by(c, position).alias(c) for c in values], F.max(position).alias(order)
+    )
