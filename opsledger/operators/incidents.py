@@ -68,7 +68,9 @@ def is_record():
     return (F.col("line_no") != HEADER_LINE_NO) & ~is_blank(F.col("value"))
 
 
-def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: bool = False) -> DataFrame:
+def named_fields(
+    lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: bool = False, layouts: list[list[str]] | None = None
+) -> DataFrame:
     """Record lines with one text column per name, taken from the headers.
 
     With one header layout the positions are fixed in the plan; with
@@ -76,7 +78,8 @@ def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: boo
     picked by the position of its name there. Without any header, the
     names are taken in their usual order. With ``keep_other_lines``,
     header and blank lines stay too, with NULL fields and ``is_record``
-    false, so a single pass can also see every file.
+    false, so a single pass can also see every file. ``layouts`` passes
+    header layouts already read by ``header_layouts``.
     """
     if keep_other_lines:
         records = lines.withColumn("is_record", is_record()).withColumn(
@@ -84,7 +87,8 @@ def named_fields(lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: boo
         )
     else:
         records = record_lines(lines).withColumn("is_record", F.lit(True))
-    layouts = header_layouts(lines)
+    if layouts is None:
+        layouts = header_layouts(lines)
     if len(layouts) <= 1:
         layout = layouts[0] if layouts else list(names)
         picks = [
@@ -148,7 +152,14 @@ def infer_incident_schema(lines: DataFrame) -> DataFrame:
     """
     layouts = header_layouts(lines)
     names = layouts[0] if len(layouts) == 1 else list(INCIDENT_COLUMNS)
-    records = positional_fields(record_lines(lines), names)
+    return schema_of_text_columns(positional_fields(record_lines(lines), names), names)
+
+
+def schema_of_text_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """``position, column_name, data_type`` for text columns ``names`` of ``records``.
+
+    The type rule of ``infer_incident_schema``, computed in one aggregate.
+    """
     checks = []
     for name in names:
         value = F.col(name)

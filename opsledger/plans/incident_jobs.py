@@ -105,15 +105,27 @@ def incidents_by_service_year(spark: SparkSession, folder: str) -> DataFrame:
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole incident job; returns incidents per department.
 
-    The CSV lines are parsed once into a typed table under the run folder;
-    the schema report, the five-record preview (also printed, untruncated),
-    the per-department counts and the two busiest years are all written
-    from it.
+    The CSV lines are parsed once into a staged table of named text
+    fields under the run folder. The schema report (types inferred from
+    that table) and the typed table are both written from it; the
+    five-record preview (also printed, untruncated), the per-department
+    counts and the two busiest years come from the typed table. A header
+    naming other columns than the five known ones is reported from the
+    raw lines instead.
     """
     run = run_folder(spark, "incident_report")
     lines = incident_lines(spark, folder)
-    incidents.infer_incident_schema(lines).write.parquet(f"{run}/schema")
-    incidents.typed_incidents(lines).write.parquet(f"{run}/incidents")
+    layouts = incidents.header_layouts(lines)
+    named = incidents.named_fields(lines, layouts=layouts)
+    named.select("line_id", *incidents.INCIDENT_COLUMNS).write.parquet(f"{run}/text")
+    text = spark.read.parquet(f"{run}/text")
+    known = set(incidents.INCIDENT_COLUMNS)
+    if len(layouts) == 1 and set(layouts[0]) <= known and len(set(layouts[0])) == len(layouts[0]):
+        schema = incidents.schema_of_text_columns(text, layouts[0])
+    else:
+        schema = incidents.infer_incident_schema(lines)
+    schema.write.parquet(f"{run}/schema")
+    incidents.type_incidents(text).write.parquet(f"{run}/incidents")
     typed = spark.read.parquet(f"{run}/incidents")
     first = preview(typed, "line_id", PREVIEW_ROWS)
     first.write.parquet(f"{run}/preview")

@@ -2,6 +2,8 @@
 
 import csv
 import datetime
+import glob
+import os
 from collections import Counter
 
 from opsledger.operators import incidents
@@ -183,3 +185,29 @@ def test_per_file_counts_keep_files_without_records(spark, table_folder):
         totals[(r.service, r.year)] += r.nb_incidents
     want = Counter((r["service"], d.year if (d := real_date(r["date"])) else None) for r in expected_records())
     assert +totals == want
+
+
+def sorted_rows(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+def report_outputs(spark, name):
+    """Rows of one output of the latest incident report run."""
+    from opsledger.session import working_root
+
+    runs = sorted(glob.glob(f"{working_root(spark)}/incident_report/*"), key=os.path.getmtime)
+    return spark.read.parquet(f"{runs[-1]}/{name}").collect()
+
+
+def test_report_writes_schema_counts_and_top_years(spark, table_folder):
+    one_layout = [r for r in export_rows() if r[1] == "a.csv"]
+    for rows in (export_rows(), one_layout):
+        folder = table_folder(incident_csv=(rows, LINE_SCHEMA))
+        by_service = [tuple(r) for r in incident_jobs.incident_report(spark, folder).collect()]
+        assert by_service == [tuple(r) for r in incident_jobs.incidents_by_service(spark, folder).collect()]
+        schema = sorted_rows(report_outputs(spark, "schema"))
+        assert schema == [tuple(r) for r in incident_jobs.incidents_schema(spark, folder).collect()]
+        top = sorted_rows(report_outputs(spark, "top_years"))
+        assert top == sorted_rows(incident_jobs.incidents_top_years(spark, folder).collect())
+        typed = sorted_rows(report_outputs(spark, "incidents"))
+        assert typed == sorted_rows(incident_jobs.incidents_csv_inferred(spark, folder).collect())
