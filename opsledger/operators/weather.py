@@ -222,3 +222,27 @@ def reject_rate(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) -> Data
         F.count_if(~valid).alias("n_rejected"),
         F.count_if(valid & is_hot(F.col("temperature"), threshold)).alias("n_hot"),
     )
+
+
+def station_quality(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
+    """Per station: messages, valid readings, rejects, hot readings and hot share.
+
+    The station is the first comma-separated field of the message as
+    written, so rejected messages count against the station that sent
+    them; NULL messages fall under a NULL station. ``hot_share`` is hot
+    readings over valid readings, NULL for a station with no valid reading.
+    A high reject count points at a broken sensor, a high hot share at a
+    hot station. One partial aggregate per task precedes the shuffle of
+    station keys, so a station holding most messages costs one row per task.
+    """
+    valid = _is_valid()
+    counted = _with_values(messages).groupBy(field(F.col(_FIELDS), 1).alias("station")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(valid).alias("n_valid"),
+        F.count_if(~valid).alias("n_rejected"),
+        F.count_if(valid & is_hot(F.col("temperature"), threshold)).alias("n_hot"),
+    )
+    return counted.select(
+        "*",
+        F.when(F.col("n_valid") > 0, F.col("n_hot") / F.col("n_valid")).alias("hot_share"),
+    )

@@ -47,6 +47,11 @@ def weather_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     return weather.reject_rate(weather_messages(spark, folder))
 
 
+def weather_station_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: messages, valid readings, rejects and the share above 30 °C."""
+    return weather.station_quality(weather_messages(spark, folder))
+
+
 def weather_hot_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings strictly above 30 °C."""
     return weather.hot_readings(weather.weather_readings(weather_messages(spark, folder)))

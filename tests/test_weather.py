@@ -203,3 +203,22 @@ def test_hot_station_sums_match(spark, table_folder):
     folder = table_folder(weather_msgs=(rows, MSG_SCHEMA))
     got = {r.station: r.n for r in weather_jobs.weather_averages_backfill(spark, folder).collect()}
     assert got["Hot"] == 3000 and len(got) == 31
+
+
+def test_station_quality_counts_rejects_against_sender(spark, table_folder):
+    folder = folder_with_messages(table_folder)
+    got = {r.station: r for r in weather_jobs.weather_station_quality(spark, folder).collect()}
+    expected = defaultdict(lambda: [0, 0, 0, 0])
+    for value, want in MESSAGES:
+        station = None if value is None else value.split(",")[0]
+        counts = expected[station]
+        counts[0] += 1
+        counts[1 if want else 2] += 1
+        if want and want[1] > 30 and not math.isnan(want[1]):
+            counts[3] += 1
+    assert set(got) == set(expected)
+    for station, (n, n_valid, n_rejected, n_hot) in expected.items():
+        row = got[station]
+        assert (row.n_messages, row.n_valid, row.n_rejected, row.n_hot) == (n, n_valid, n_rejected, n_hot), station
+        assert row.hot_share == (n_hot / n_valid if n_valid else None), station
+    assert got["Oujda"].n_valid == 1 and got["Oujda"].n_rejected == 4 and got[None].n_messages == 1
