@@ -29,7 +29,7 @@ from opsledger.llm.words import mix, shingle_sets
 COUNTER_BITS = 20
 
 # Counts of a set's n-grams per range of hashes, for the spread filter.
-SPREAD_BITS = 4
+SPREAD_BITS = 5
 
 # Passes that compare each class with one neighbour per shared n-gram.
 NEIGHBOUR_PASSES = 2
@@ -48,24 +48,26 @@ def _profile(size: int):
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         shift = np.uint64(64 - COUNTER_BITS)
 
-        def rows(ids, sizes, keys, blocks=(), values=()):
+        def rows(ids, sizes, keys, spreads, blocks=(), values=()):
             free = [None] * len(blocks)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids or free, pa.int64()),
                     pa.array(sizes or free, pa.int64()),
                     pa.array(keys or free, pa.int64()),
+                    pa.array(spreads or free, pa.list_(pa.int32())),
                     pa.array(list(blocks) or [None] * len(ids), pa.int32()),
                     pa.array(list(values) or [None] * len(ids), pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "block", "counts"],
+                ["doc_id", "n_shingles", "node", "spread", "block", "counts"],
             )
 
         for batch in batches:
-            ids, sizes, keys, gathered, waiting = batch["doc_id"].to_pylist(), [], [], [], 0
+            ids, sizes, keys, spreads, gathered, waiting = batch["doc_id"].to_pylist(), [], [], [], [], 0
             for grams in shingle_sets(batch["text"], size):
                 sizes.append(len(grams))
                 keys.append(set_key(grams) if len(grams) else None)
+                spreads.append(np.bincount(grams >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS))
                 gathered.append(grams)
                 waiting += len(grams)
                 if waiting > 1 << 20:
@@ -74,9 +76,9 @@ def _profile(size: int):
             if gathered:
                 counts += np.bincount(np.concatenate(gathered) >> shift, minlength=len(counts))
             if ids:
-                yield rows(ids, sizes, keys)
+                yield rows(ids, sizes, keys, spreads)
         numbers, values = zip(*count_blocks(counts))
-        yield rows([], [], [], numbers, values)
+        yield rows([], [], [], [], numbers, values)
 
     return run
 
@@ -119,19 +121,12 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                keys, sets, spreads = [], [], []
+                keys, sets = [], []
                 for grams in shingle_sets(batch["text"].slice(first, 500), size):
                     if len(grams):
                         keys.append(set_key(grams))
                         sets.append(grams.tobytes())
-                        spreads.append(np.bincount(grams >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "node": pa.array(keys, pa.int64()),
-                        "grams": pa.array(sets, pa.binary()),
-                        "spread": pa.array(spreads, pa.list_(pa.int32())),
-                    }
-                )
+                yield pa.RecordBatch.from_pydict({"node": pa.array(keys, pa.int64()), "grams": pa.array(sets, pa.binary())})
 
     return run
 
@@ -187,13 +182,13 @@ def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     """
     texts = docs.select("doc_id", "text")
     profile = stage(
-        texts.mapInArrow(_profile(size), "doc_id long, n_shingles long, node long, block int, counts binary"),
+        texts.mapInArrow(_profile(size), "doc_id long, n_shingles long, node long, spread array<int>, block int, counts binary"),
         folder,
         "profile",
     )
     counts = summed_counts(profile.where("block is not null"), 1 << COUNTER_BITS)
     frequency = np.minimum(counts, (1 << COUNTER_BITS) - 1).astype(np.uint64)
-    profile = profile.where("block is null").select("doc_id", "n_shingles", "node")
+    profile = profile.where("block is null").select("doc_id", "n_shingles", "node", "spread")
 
     # N-grams that stand in the prefixes of two different sets.
     by_gram = Window.partitionBy("gram")
@@ -205,17 +200,20 @@ def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
         folder,
         "shared",
     )
-    nodes = shared.select("node").distinct()
-    carriers = profile.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("carrier"))
-    carriers = stage(carriers, folder, "carriers")
+    # Of these, the ones for which some pair passes the filters.
+    carriers = profile.join(shared.select("node").distinct(), "node").groupBy("node")
+    carriers = stage(carriers.agg(F.min_by("spread", "doc_id").alias("spread"), F.min("doc_id").alias("carrier")), folder, "carriers")
+    shared = shared.dropDuplicates(["gram", "node"]).join(carriers.select("node", "spread"), "node")
+    shared = stage(shared, folder, "filtered")
+    partner = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)
+    shared = stage(shared.alias("x").join(shared.alias("y"), partner, "left_semi"), folder, "candidates")
+
+    carriers = stage(carriers.join(shared.select("node").distinct(), "node").select("carrier"), folder, "compared")
     sets = stage(
-        texts.join(carriers, texts["doc_id"] == carriers["carrier"], "left_semi")
-        .mapInArrow(_sets(size), "node long, grams binary, spread array<int>"),
+        texts.join(carriers, texts["doc_id"] == carriers["carrier"], "left_semi").mapInArrow(_sets(size), "node long, grams binary"),
         folder,
         "sets",
     )
-    spreads = sets.select("node", "spread").dropDuplicates(["node"])
-    shared = stage(shared.dropDuplicates(["gram", "node"]).join(spreads, "node"), folder, "candidates")
 
     def compare(pairs: DataFrame, step: str) -> tuple[DataFrame, DataFrame]:
         pairs = stage(pairs, folder, f"pairs-{step}")
