@@ -36,8 +36,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(links: DataFrame) -> bool:
+    """True if every node has one link, to a node without links of its own."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -45,13 +50,12 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
 
     Links ``a, b`` are first contracted within tasks. Then every node's larger
     neighbours, and after that its smaller ones, are hung on its lowest neighbour,
-    until nothing changes; that takes a number of steps that grows with the
-    logarithm of the longest chain. The lowest node itself has no row.
+    until each node hangs directly on its lowest one; that takes a number of steps
+    that grows with the logarithm of the longest chain. The lowest node has no row.
     """
     links = stage(links.select("a", "b").distinct().mapInArrow(_contract, "a long, b long"), folder, "links-0")
-    state = _state(links)
     for step in count(1):
-        if not state[0]:
+        if _settled(links):
             return links
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -61,6 +65,3 @@ def connected(links: DataFrame, folder: str) -> DataFrame:
         smaller = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         hung = smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
         links = stage(hung.mapInArrow(_contract, "a long, b long").distinct(), folder, f"links-{step}")
-        before, state = state, _state(links)
-        if state == before:
-            return links

@@ -31,9 +31,6 @@ COUNTER_BITS = 20
 # Counts of a set's n-grams per range of hashes, for the spread filter.
 SPREAD_BITS = 5
 
-# Passes that compare each class with one neighbour per shared n-gram.
-NEIGHBOUR_PASSES = 2
-
 
 def set_key(grams: np.ndarray) -> int:
     """A 64-bit identity of a set of hashes."""
@@ -222,26 +219,18 @@ def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams")
         return pairs, stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
 
-    def labelled(labels: DataFrame) -> DataFrame:
-        """Candidates with their group so far, for n-grams that still stand in several groups."""
-        named = shared.join(labels.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
-        named = named.withColumn("top", F.coalesce("top", "node"))
-        several = F.min("top").over(by_gram) != F.max("top").over(by_gram)
-        return named.withColumn("several", several).where("several").drop("several")
-
-    spark = docs.sparkSession
-    links = labels = tested = spark.createDataFrame([], "a long, b long")
-    for step in range(NEIGHBOUR_PASSES):
-        order = Window.partitionBy("gram").orderBy(F.xxhash64("node", "gram", F.lit(step)), "node")
-        rows = labelled(labels).select(F.struct("node", "n", "pos", "spread", "top", "gram").alias("x"), "gram", "node")
-        near = rows.select("x", F.lag("x").over(order).alias("y")).where("x.top <> y.top")
-        near = near.where(_may_link("x", "y", percent)).select(*_ordered("x.node", "y.node")).distinct()
-        pairs, found = compare(near.join(tested, ["a", "b"], "left_anti"), str(step))
-        tested, links = tested.unionByName(pairs), links.unionByName(found)
-        labels = connected(links, f"{folder}/groups-{step}")
+    # Each class against a random neighbour per shared n-gram.
+    order = Window.partitionBy("gram").orderBy(F.xxhash64("node", "gram"), "node")
+    near = shared.select(F.struct("node", "n", "pos", "spread").alias("x"), "gram", "node")
+    near = near.select("x", F.lag("x").over(order).alias("y")).where(F.col("y").isNotNull() & _may_link("x", "y", percent))
+    tested, found = compare(near.select(*_ordered("x.node", "y.node")).distinct(), "near")
+    labels = connected(found, f"{folder}/near-groups")
 
     # All pairs of groups that are still apart, each at the first n-gram that both prefixes hold.
-    apart = stage(labelled(labels), folder, "apart")
+    named = shared.join(labels.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
+    named = named.withColumn("top", F.coalesce("top", "node"))
+    named = named.withColumn("several", F.min("top").over(by_gram) != F.max("top").over(by_gram))
+    apart = stage(named.where("several").drop("several"), folder, "apart")
     prefixes = apart.groupBy("node").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "gram"))), lambda x: x["gram"]).alias("prefix"))
     apart = stage(apart.join(prefixes, "node"), folder, "apart-prefixes")
     left, right = apart.alias("x"), apart.alias("y")
