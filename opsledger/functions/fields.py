@@ -15,9 +15,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after a comma or at the start of the line: a quoted field,
-# which may hold commas, or the text up to the next comma.
-_CSV_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
+# One CSV field after a comma: a quoted field, which may hold commas, or the
+# text up to the next comma.
+_CSV_FIELD = r',("[^"]*"|[^,]*)'
 
 # Separators that mean themselves in a Java regular expression.
 _PLAIN_SEPARATORS = {" ", ",", ";", ":", "\t"}
@@ -35,8 +35,11 @@ def split_dropping_trailing_empty(text: Column, separator: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line, quotes removed, empty fields as NULL."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    """Fields of one CSV line, quotes removed, empty fields as NULL.
+
+    A comma is put before the line, so that an empty first field is found too.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(raw, _csv_value)
 
 

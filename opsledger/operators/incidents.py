@@ -7,9 +7,8 @@ enclosed in double quotes, which loses its quotes. Fields are not trimmed;
 an empty field is NULL; missing trailing fields are NULL; fields after the
 fifth are ignored. Nothing is deduplicated.
 
-Column names come from the header lines. Files of one export share one
-layout; if several layouts occur, each record takes its names from its own
-file's header through a join on the file name.
+Column names come from the header lines: each record is joined by file name
+to the positions that its own file's header gives.
 """
 
 from __future__ import annotations
@@ -27,12 +26,11 @@ from opsledger.functions.numbers import (
     int32_from_text,
     int64_from_text,
 )
+from opsledger.session import run_folder
+from opsledger.sources.tables import written
 
 INCIDENT_COLUMNS = ("Id", "titre", "description", "service", "date")
 HEADER_LINE_NO = 1
-# Distinct header layouts read to the driver before giving up: a layout is
-# one short line, and exports of one system share one or a few of them.
-MAX_HEADER_LAYOUTS = 64
 
 
 def is_blank(value):
@@ -45,22 +43,15 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_record()).withColumn("fields", csv_fields(F.col("value")))
 
 
-def header_layouts(lines: DataFrame) -> list[list[str]]:
-    """The distinct header layouts, as lists of column names.
+def header_positions(lines: DataFrame) -> DataFrame:
+    """``file_name, positions``: where each file's header puts the five columns, from 1, or 0.
 
-    One small aggregate over the header lines. Fails when there are more
-    than ``MAX_HEADER_LAYOUTS`` layouts rather than pulling an unbounded set.
+    Written to a small table first, so that its size is known when records are joined to it.
     """
-    headers = (
-        lines.where(F.col("line_no") == HEADER_LINE_NO)
-        .select(csv_fields(F.col("value")).alias("names"))
-        .distinct()
-        .limit(MAX_HEADER_LAYOUTS + 1)
-        .collect()
-    )
-    if len(headers) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} distinct incident CSV headers")
-    return [list(row.names) for row in headers]
+    header = csv_fields(F.col("value"))
+    places = F.transform(F.lit(list(INCIDENT_COLUMNS)), lambda name: F.coalesce(F.array_position(header, name), F.lit(0)))
+    headers = lines.where(F.col("line_no") == HEADER_LINE_NO).select("file_name", places.alias("positions"))
+    return written(headers, f"{run_folder(lines.sparkSession, 'incident_headers')}/positions")
 
 
 def is_record():
@@ -68,41 +59,34 @@ def is_record():
     return (F.col("line_no") != HEADER_LINE_NO) & ~is_blank(F.col("value"))
 
 
-def named_fields(
-    lines: DataFrame, names=INCIDENT_COLUMNS, keep_other_lines: bool = False, layouts: list[list[str]] | None = None
-) -> DataFrame:
-    """Record lines with one text column per name, taken from the headers.
+def named_fields(lines: DataFrame, keep_other_lines: bool = False) -> DataFrame:
+    """Record lines with one text column per name, placed as the file's header says.
 
-    With one header layout the positions are fixed in the plan; with
-    several, records are joined to their file's header and each column is
-    picked by the position of its name there. Without any header, the
-    names are taken in their usual order. With ``keep_other_lines``,
-    header and blank lines stay too, with NULL fields and ``is_record``
-    false, so a single pass can also see every file. ``layouts`` passes
-    header layouts already read by ``header_layouts``.
+    Records of a file without a header line have the usual order. With
+    ``keep_other_lines``, header and blank lines stay too, with NULL fields and
+    ``is_record`` false, so a single pass can also see every file.
     """
-    if keep_other_lines:
-        records = lines.withColumn("is_record", is_record()).withColumn(
-            "fields", F.when(F.col("is_record"), csv_fields(F.col("value")))
-        )
-    else:
-        records = record_lines(lines).withColumn("is_record", F.lit(True))
-    if layouts is None:
-        layouts = header_layouts(lines)
-    if len(layouts) <= 1:
-        layout = layouts[0] if layouts else list(names)
-        picks = [
-            F.get(F.col("fields"), layout.index(name)) if name in layout else F.lit(None).cast("string")
-            for name in names
-        ]
-    else:
-        headers = lines.where(F.col("line_no") == HEADER_LINE_NO).select(
-            "file_name", csv_fields(F.col("value")).alias("header")
-        )
-        records = records.join(headers, "file_name", "left")
-        picks = [F.get(F.col("fields"), F.array_position("header", name).cast("int") - 1) for name in names]
-    return records.select(
-        "line_id", "file_name", "line_no", "value", "fields", "is_record", *[p.alias(n) for p, n in zip(picks, names)]
+    records = lines.withColumn("is_record", is_record())
+    if not keep_other_lines:
+        records = records.where("is_record")
+    fields = F.when(F.col("is_record"), csv_fields(F.col("value")))
+    records = records.select("*", F.explode(F.array(fields)).alias("fields"))
+    records = records.join(header_positions(lines), "file_name", "left")
+    usual = F.lit(list(range(1, len(INCIDENT_COLUMNS) + 1)))
+    picks = [
+        F.get(F.col("fields"), (F.coalesce(F.col("positions"), usual)[place] - 1).cast("int")).alias(name)
+        for place, name in enumerate(INCIDENT_COLUMNS)
+    ]
+    return records.select("line_id", "file_name", "line_no", "value", "fields", "is_record", *picks)
+
+
+def with_declared_header(lines: DataFrame) -> DataFrame:
+    """Record lines of files that must have the usual header; any other header fails the job."""
+    usual = csv_fields(F.col("value")) == F.lit(list(INCIDENT_COLUMNS))
+    wrong = (F.col("line_no") == HEADER_LINE_NO) & ~F.coalesce(usual, F.lit(False))
+    message = F.concat(F.lit("unexpected incident header in "), F.col("file_name"))
+    return lines.where(F.when(wrong, F.raise_error(message).cast("boolean")).otherwise(is_record())).withColumn(
+        "fields", csv_fields(F.col("value"))
     )
 
 
@@ -141,7 +125,7 @@ def typed_incidents(lines: DataFrame) -> DataFrame:
 
 
 def infer_incident_schema(lines: DataFrame) -> DataFrame:
-    """Column names from the header and the type inferred from all values.
+    """The five columns, by name, and the type inferred from all values.
 
     A column is ``int`` when every non-NULL value is an optional sign and
     ASCII digits within 32 bits, else ``bigint`` within 64 bits, else
@@ -150,9 +134,7 @@ def infer_incident_schema(lines: DataFrame) -> DataFrame:
     left out of every check; a column with no value is ``string``. One
     aggregate pass computes all five columns.
     """
-    layouts = header_layouts(lines)
-    names = layouts[0] if len(layouts) == 1 else list(INCIDENT_COLUMNS)
-    return schema_of_text_columns(positional_fields(record_lines(lines), names), names)
+    return schema_of_text_columns(named_fields(lines), list(INCIDENT_COLUMNS))
 
 
 def schema_of_text_columns(records: DataFrame, names: list[str]) -> DataFrame:

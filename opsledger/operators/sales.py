@@ -50,13 +50,12 @@ def _with_price(lines: DataFrame) -> DataFrame:
     ``prix`` is NULL exactly on the lines the rule rejects: a valid line's
     fourth field is a non-empty integer, so the plain split agrees with the
     rule's split (which drops trailing empty fields) wherever it matters.
-    The split and the price are separate projections, so the optimizer
-    keeps the split as one computed column instead of repeating it inside
-    every expression that reads a field.
+    Both pass through ``explode`` of a one-element array: filters are not
+    pushed below it, so the line is split and the price typed only once.
     """
-    staged = lines.select("*", F.split(F.col("value"), " ", -1).alias(_FIELDS))
-    price_text = F.get(F.col(_FIELDS), 3)
-    return staged.select("*", int32_from_text(price_text, any_script_digits=True).alias("prix"))
+    staged = lines.select("*", F.explode(F.array(F.split(F.col("value"), " ", -1))).alias(_FIELDS))
+    price = int32_from_text(F.get(F.col(_FIELDS), 3), any_script_digits=True)
+    return staged.select("*", F.explode(F.array(price)).alias("prix"))
 
 
 def _reject_reason():

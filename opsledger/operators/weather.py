@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from opsledger.functions.fields import field, split_dropping_trailing_empty
 from opsledger.functions.numbers import java_double
@@ -24,13 +23,8 @@ from opsledger.functions.text import averages_sentence
 HOT_THRESHOLD_C = 30.0
 READING_COLUMNS = ("record_id", "station", "temperature", "humidity")
 
-READING_SCHEMA = StructType(
-    [
-        StructField("station", StringType()),
-        StructField("temperature", DoubleType()),
-        StructField("humidity", DoubleType()),
-    ]
-)
+# Numbers are read as text, so that only the allowed strings become special values.
+READING_TEXT_SCHEMA = "array<struct<station:string,temperature:string,humidity:string>>"
 
 
 _FIELDS = "_fields"
@@ -42,16 +36,16 @@ def _with_values(messages: DataFrame) -> DataFrame:
     ``temperature`` and ``humidity`` are both non-NULL exactly on the
     messages the rule accepts: a valid third field is a non-empty number,
     so the plain split agrees with the rule's split (which drops trailing
-    empty fields) wherever it matters. Split and typing are separate
-    projections, so the split is computed once per message.
+    empty fields) wherever it matters. Both steps pass through ``explode`` of a one-element
+    array: filters are not pushed below it, so each is computed once.
     """
-    staged = messages.select("*", F.split(F.col("msg_value"), ",", -1).alias(_FIELDS))
+    staged = messages.select("*", F.explode(F.array(F.split(F.col("msg_value"), ",", -1))).alias(_FIELDS))
     fields = F.col(_FIELDS)
-    return staged.select(
-        "*",
-        java_double(field(fields, 2)).alias("temperature"),
-        java_double(field(fields, 3)).alias("humidity"),
+    numbers = F.struct(
+        java_double(field(fields, 2)).alias("temperature"), java_double(field(fields, 3)).alias("humidity")
     )
+    staged = staged.select("*", F.explode(F.array(numbers)).alias("_numbers"))
+    return staged.select("*", "_numbers.temperature", "_numbers.humidity").drop("_numbers")
 
 
 def _is_valid():
@@ -198,14 +192,24 @@ def decode_json_readings(records: DataFrame, value_col: str = "msg_value") -> Da
     humidity``.
     """
     value = F.col(value_col)
-    decoded = F.from_json(value, READING_SCHEMA, {"mode": "FAILFAST"})
-    present = value.isNotNull()
-    return records.select(
-        "*",
-        decoded["station"].alias("station"),
-        F.when(present, F.coalesce(decoded["temperature"], F.lit(0.0))).alias("temperature"),
-        F.when(present, F.coalesce(decoded["humidity"], F.lit(0.0))).alias("humidity"),
+    # As an array, so that text after the object is an error; exactly one object must be in it.
+    strict = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), READING_TEXT_SCHEMA, strict)
+    one = F.when(value.isNull() | (F.size(decoded) == 1) & decoded[0].isNotNull(), decoded)
+    one = F.when(value.isNotNull() & one.isNull(), F.raise_error(F.lit("not one JSON object"))).otherwise(one)
+    staged = records.select("*", F.explode(F.array(one)).alias("_decoded"))
+    reading = F.col("_decoded")[0]
+
+    def number(name: str):
+        text = reading[name]
+        return F.when(value.isNotNull(), F.when(text.isNull(), F.lit(0.0)).otherwise(text.cast("double")))
+
+    typed = staged.select(
+        "*", reading["station"].alias("station"), number("temperature").alias("temperature"), number("humidity").alias("humidity")
     )
+    # The filter keeps every row. It needs the decoded values, so bad JSON also fails a plain count.
+    kept = value.isNull() | (F.col("temperature").isNotNull() & F.col("humidity").isNotNull())
+    return typed.where(kept).drop("_decoded")
 
 
 def json_readings(records: DataFrame) -> DataFrame:

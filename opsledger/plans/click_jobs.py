@@ -198,8 +198,7 @@ def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int = DEFAUL
     The changelog is replayed in record-id ranges (offset order within each
     partition); every micro-batch is merged by ``upsert_counts`` from
     ``foreachBatch``, and the query restarts from its checkpoint after every
-    arrival. The first range is then delivered again as a late redelivery,
-    which changes nothing because its offsets are older than those stored.
+    arrival. Redelivered records change nothing: their offsets are not newer.
     """
     run = run_folder(spark, "click_counts_upsert")
     store = VersionedStore(spark, f"{run}/store", {"counts": CURRENT_COUNTS_SCHEMA})
@@ -214,8 +213,6 @@ def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int = DEFAUL
     for k in range(arrivals):
         replay.land(k)
         run_available(writer(), f"{run}/checkpoint")
-    last = store.current_version()
-    upsert_counts(store, replay.part(0), 0 if last is None else last + 1)
     return store.read("counts").select("user_id", "clicks", "msg_offset")
 
 

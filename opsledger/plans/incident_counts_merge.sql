@@ -2,7 +2,7 @@
 WITH records AS (
     SELECT line_id, file_name, line_no, value,
            list_transform(
-               regexp_extract_all(value, '(?:^|,)("[^"]*"|[^,]*)', 1),
+               regexp_extract_all(',' || value, ',("[^"]*"|[^,]*)', 1),
                lambda x: CASE WHEN regexp_full_match(x, '".*"') THEN substr(x, 2, length(x) - 2) ELSE x END
            ) AS raw_fields
     FROM incident_csv

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 from opsledger.operators import incidents
 from opsledger.session import run_folder
 from opsledger.sources.files import preview, read_json_records
-from opsledger.sources.tables import incident_lines
+from opsledger.sources.tables import incident_lines, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
 from opsledger.streaming.runs import run_available
@@ -93,8 +93,7 @@ def incidents_top_years(spark: SparkSession, folder: str) -> DataFrame:
 def incidents_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Record lines without five fields or an integer Id, written to quarantine."""
     path = f"{run_folder(spark, 'incidents_malformed_lines')}/quarantine"
-    incidents.malformed_lines(incident_lines(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(incidents.malformed_lines(incident_lines(spark, folder)), path)
 
 
 def incidents_by_service_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,43 +104,27 @@ def incidents_by_service_year(spark: SparkSession, folder: str) -> DataFrame:
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole incident job; returns incidents per department.
 
-    The CSV lines are parsed once into a staged table of named text
-    fields under the run folder. The schema report (types inferred from
-    that table) and the typed table are both written from it; the
-    five-record preview (also printed, untruncated), the per-department
-    counts and the two busiest years come from the typed table. A header
-    naming other columns than the five known ones is reported from the
-    raw lines instead.
+    The CSV lines are parsed once into a table of named text fields, for the schema
+    report and the typed table. The five-record preview (also printed, untruncated),
+    the counts per department and the two busiest years come from the typed table.
     """
     run = run_folder(spark, "incident_report")
-    lines = incident_lines(spark, folder)
-    layouts = incidents.header_layouts(lines)
-    named = incidents.named_fields(lines, layouts=layouts)
-    named.select("line_id", *incidents.INCIDENT_COLUMNS).write.parquet(f"{run}/text")
-    text = spark.read.parquet(f"{run}/text")
-    known = set(incidents.INCIDENT_COLUMNS)
-    if len(layouts) == 1 and set(layouts[0]) <= known and len(set(layouts[0])) == len(layouts[0]):
-        schema = incidents.schema_of_text_columns(text, layouts[0])
-    else:
-        schema = incidents.infer_incident_schema(lines)
-    schema.write.parquet(f"{run}/schema")
-    incidents.type_incidents(text).write.parquet(f"{run}/incidents")
-    typed = spark.read.parquet(f"{run}/incidents")
-    first = preview(typed, "line_id", PREVIEW_ROWS)
-    first.write.parquet(f"{run}/preview")
-    spark.read.parquet(f"{run}/preview").orderBy("line_id").show(PREVIEW_ROWS, truncate=False)
-    incidents.incidents_by_service(typed).write.parquet(f"{run}/by_service")
-    incidents.top_years(typed, TOP_YEARS).write.parquet(f"{run}/top_years")
-    return spark.read.parquet(f"{run}/by_service").orderBy(
-        F.desc("nb_incidents"), F.col("service").asc_nulls_first()
-    )
+    named = incidents.named_fields(incident_lines(spark, folder))
+    text = written(named.select("line_id", *incidents.INCIDENT_COLUMNS), f"{run}/text")
+    written(incidents.schema_of_text_columns(text, list(incidents.INCIDENT_COLUMNS)), f"{run}/schema")
+    typed = written(incidents.type_incidents(text), f"{run}/incidents")
+    first = written(preview(typed, "line_id", PREVIEW_ROWS), f"{run}/preview")
+    first.orderBy("line_id").show(PREVIEW_ROWS, truncate=False)
+    written(incidents.top_years(typed, TOP_YEARS), f"{run}/top_years")
+    by_service = written(incidents.incidents_by_service(typed), f"{run}/by_service")
+    return by_service.orderBy(F.desc("nb_incidents"), F.col("service").asc_nulls_first())
 
 
 def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
     """Incidents per department kept up to date as export lines arrive.
 
-    The stream declares the five-column layout: header lines (line 1 of a
-    file) and blank lines are skipped and fields are taken by position. The
+    The stream declares the five-column layout: fields are taken by position,
+    and a file whose header (line 1) differs fails the job. The
     running count restarts from its checkpoint after every arrival and
     publishes changed counts per micro-batch to a replay-safe changelog.
     """
@@ -150,7 +133,7 @@ def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int
     changelog = f"{run}/changelog"
 
     def writer():
-        records = incidents.positional_fields(incidents.record_lines(replay.stream(spark)))
+        records = incidents.positional_fields(incidents.with_declared_header(replay.stream(spark)))
         counts = records.groupBy("service").agg(F.count(F.lit(1)).alias("nb_incidents"))
         return counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
 
@@ -193,13 +176,12 @@ def merge_incident_files(store: VersionedStore, arriving_lines: DataFrame) -> in
 def incident_counts_merge(spark: SparkSession, folder: str, groups: int = DEFAULT_ARRIVALS) -> DataFrame:
     """Merge export files into stored counts per department and year.
 
-    Files are dealt into ``groups`` by a hash of their name and merged in
-    turn; the first group is merged twice to show a repeat changes nothing.
+    Files are dealt into ``groups`` by a hash of their name and merged in turn.
     """
     run = run_folder(spark, "incident_counts_merge")
     store = VersionedStore(spark, f"{run}/store", {"counts": SERVICE_YEAR_SCHEMA, "files": FILES_SCHEMA})
     lines = incident_lines(spark, folder)
     group = F.pmod(F.xxhash64("file_name"), F.lit(groups))
-    for g in list(range(groups)) + [0]:
+    for g in range(groups):
         merge_incident_files(store, lines.where(group == g))
     return store.read("counts")

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from opsledger.operators import sales
 from opsledger.session import run_folder
-from opsledger.sources.tables import sale_lines
+from opsledger.sources.tables import sale_lines, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
 from opsledger.streaming.runs import run_available_together
@@ -89,7 +89,7 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     staged table split by outcome (``kind=valid`` or ``kind=rejected``).
     The line count, the quarantine and all reports then read that table,
     pruned to the partition and columns they need. Outputs land under the
-    run folder: ``line_count``, ``sales``, ``rejects``, ``by_city``,
+    run folder: ``lines``, ``line_count``, ``rejects``, ``by_city``,
     ``by_city_year`` and ``by_city_year_sql``.
     """
     run = run_folder(spark, "sales_report")
@@ -108,20 +108,18 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
         F.when(rejected, "rejected").otherwise("valid").alias("kind"),
     )
     staged.write.partitionBy("kind").parquet(f"{run}/lines")
-    lines = spark.read.parquet(f"{run}/lines")
+    lines = spark.read.schema(staged.schema).parquet(f"{run}/lines")
 
     lines.agg(F.count(F.lit(1)).alias("total_ventes")).write.parquet(f"{run}/line_count")
     typed = lines.where(F.col("kind") == "valid").select(*sales.SALE_COLUMNS)
-    typed.write.parquet(f"{run}/sales")
     lines.where(F.col("kind") == "rejected").select(
         "line_id", "file_name", "line_no", "raw", F.col("reject_reason").alias("reason")
     ).write.parquet(f"{run}/rejects")
 
-    typed = spark.read.parquet(f"{run}/sales")
     sales.revenue_by_city(typed).write.parquet(f"{run}/by_city")
-    sales.revenue_by_city_year(typed).write.parquet(f"{run}/by_city_year")
+    by_city_year = written(sales.revenue_by_city_year(typed), f"{run}/by_city_year")
     sales.revenue_by_city_year_sql(typed).write.parquet(f"{run}/by_city_year_sql")
-    return spark.read.parquet(f"{run}/by_city_year").orderBy(
+    return by_city_year.orderBy(
         F.col("ville").asc_nulls_first(), F.col("annee").asc_nulls_first()
     )
 
@@ -196,14 +194,13 @@ def merge_sales_files(store: VersionedStore, arriving: DataFrame) -> int:
 def sales_totals_merge(spark: SparkSession, folder: str, groups: int = DEFAULT_ARRIVALS) -> DataFrame:
     """Merge the sales files into stored totals, a group of files at a time.
 
-    Files are dealt into ``groups`` arrival groups by a hash of their name,
-    merged in turn, and the first group is merged a second time to show
-    that a repeated file changes nothing.
+    Files are dealt into ``groups`` arrival groups by a hash of their name and
+    merged in turn. A file that was merged before changes nothing.
     """
     run = run_folder(spark, "sales_totals_merge")
     store = VersionedStore(spark, f"{run}/store", {"totals": CITY_YEAR_SCHEMA, "files": FILES_SCHEMA})
     lines = sale_lines(spark, folder)
     group = F.pmod(F.xxhash64("file_name"), F.lit(groups))
-    for g in list(range(groups)) + [0]:
+    for g in range(groups):
         merge_sales_files(store, lines.where(group == g))
     return store.read("totals")

@@ -8,19 +8,15 @@ run takes its own subfolder, so concurrent or repeated runs never collide.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Fallback working folders made for local sessions that name none, by app id.
-_LOCAL_ROOTS: dict[str, str] = {}
-
 
 def build_session(
     master: str = "local[*]",
     app_name: str = "opsledger",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create or reuse a session with the settings these jobs are tuned for.
@@ -34,7 +30,6 @@ def build_session(
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -44,6 +39,8 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -52,26 +49,11 @@ def build_session(
 def working_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. A local session without that setting
-    gets a fresh temporary folder, which is also registered as the RDD
-    checkpoint folder; any other master must name a shared folder.
+    Read from ``spark.checkpoint.dir``; without it, a folder in the warehouse,
+    which a cluster shares as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    sc = spark.sparkContext
-    app_id = sc.applicationId
-    if app_id in _LOCAL_ROOTS:
-        return _LOCAL_ROOTS[app_id]
-    if not sc.master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder that all "
-            "executors can reach before running jobs that write state"
-        )
-    local_root = tempfile.mkdtemp(prefix="opsledger-")
-    sc.setCheckpointDir(local_root + "/rdd")
-    _LOCAL_ROOTS[app_id] = local_root
-    return local_root
+    return (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/opsledger-work").rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -39,6 +39,12 @@ def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new table and read it back; an empty table keeps its columns."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales text lines: ``line_id, file_name, line_no, value``."""
     return read_table(spark, folder, SALE_LINES, *LINE_COLUMNS)

@@ -5,6 +5,9 @@ import datetime
 import glob
 import os
 from collections import Counter
+from itertools import permutations
+
+import pytest
 
 from opsledger.operators import incidents
 from opsledger.plans import incident_jobs
@@ -211,3 +214,35 @@ def test_report_writes_schema_counts_and_top_years(spark, table_folder):
         assert top == sorted_rows(incident_jobs.incidents_top_years(spark, folder).collect())
         typed = sorted_rows(report_outputs(spark, "incidents"))
         assert typed == sorted_rows(incident_jobs.incidents_csv_inferred(spark, folder).collect())
+
+
+def test_empty_first_field_keeps_the_other_fields_in_place(spark, table_folder):
+    header = "Id,titre,description,service,date"
+    values = [header, ",Panne,Serveur,Info,2024-01-01", ",,,,", '"7",a,"b, c",Info,2024-01-02', "8,a,b,Info,"]
+    rows = [(i + 1, "a.csv", i + 1, value) for i, value in enumerate(values)]
+    folder = table_folder(incident_csv=(rows, "line_id long, file_name string, line_no int, value string"))
+    found = {row.line_id: tuple(row)[1:] for row in incident_jobs.incidents_csv_strings(spark, folder).collect()}
+    assert found == {
+        2: (None, "Panne", "Serveur", "Info", "2024-01-01"),
+        3: (None,) * 5,
+        4: ("7", "a", "b, c", "Info", "2024-01-02"),
+        5: ("8", "a", "b", "Info", None),
+    }
+    malformed = {row.line_id: row.n_fields for row in incident_jobs.incidents_malformed_lines(spark, folder).collect()}
+    assert malformed == {2: 5, 3: 5}
+    batch = {row.service: row.nb_incidents for row in incident_jobs.incidents_by_service(spark, folder).collect()}
+    stream = {row.service: row.nb_incidents for row in incident_jobs.incidents_stream_by_service(spark, folder).collect()}
+    assert batch == stream == {"Info": 3, None: 1}
+
+
+def test_many_header_layouts_are_read_by_name(spark, table_folder):
+    columns = ["Id", "titre", "description", "service", "date"]
+    rows = []
+    for number, order in enumerate(list(permutations(columns))[:70]):
+        record = {"Id": str(number), "titre": "t", "description": "d", "service": "Info", "date": "2024-01-01"}
+        for line_no, value in ((1, ",".join(order)), (2, ",".join(record[name] for name in order))):
+            rows.append((len(rows), f"{number}.csv", line_no, value))
+    folder = table_folder(incident_csv=(rows, "line_id long, file_name string, line_no int, value string"))
+    assert [tuple(row) for row in incident_jobs.incidents_by_service(spark, folder).collect()] == [("Info", 70)]
+    with pytest.raises(Exception, match="unexpected incident header"):
+        incident_jobs.incidents_stream_by_service(spark, folder)

@@ -222,3 +222,20 @@ def test_station_quality_counts_rejects_against_sender(spark, table_folder):
         assert (row.n_messages, row.n_valid, row.n_rejected, row.n_hot) == (n, n_valid, n_rejected, n_hot), station
         assert row.hot_share == (n_hot / n_valid if n_valid else None), station
     assert got["Oujda"].n_valid == 1 and got["Oujda"].n_rejected == 4 and got[None].n_messages == 1
+
+
+@pytest.mark.parametrize("bad", ["", "{'station': 'A'}", '{"temperature": NaN}', '{"station": "A"} x', "{}, {}", "{", "5"])
+def test_invalid_json_fails_reading_and_counting(spark, bad):
+    records = spark.createDataFrame([(1, '{"station": "A"}'), (2, bad)], "record_id long, msg_value string")
+    with pytest.raises(Exception):
+        weather.json_readings(records).collect()
+    with pytest.raises(Exception):
+        weather.json_readings(records).count()
+
+
+def test_json_special_values_and_nulls(spark):
+    values = ['{"station": "A", "temperature": "NaN", "humidity": "-Infinity"}', None, '{"humidity": 2, "x": {"y": 1}}']
+    records = spark.createDataFrame(list(enumerate(values)), "record_id long, msg_value string")
+    found = {row.record_id: tuple(row)[1:] for row in weather.json_readings(records).collect()}
+    assert found[0][0] == "A" and found[0][1] != found[0][1] and found[0][2] == float("-inf")
+    assert found[1] == (None, None, None) and found[2] == (None, 0.0, 2.0)
