@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from opsledger.llm.tokens import TokenIds
+from opsledger.llm.tokens import shared_encoder
 
 # Remainders that a task gathers before it fills windows; bounds its memory.
 WAITING_PIECES = 4096
@@ -66,7 +66,7 @@ def fill_windows(lengths: dict[int, int], capacity: int, only_full: bool) -> Ite
 
 def _pack(vocabulary: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TokenIds(vocabulary), end_id.to_bytes(4, "little")
+        encoder, end = shared_encoder(vocabulary), end_id.to_bytes(4, "little")
         next_sequence = TaskContext.get().partitionId() << 40
         waiting: dict[int, deque] = {}
         rows: list[tuple] = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.staging import stage
-from opsledger.llm.tokens import TokenIds
+from opsledger.llm.tokens import shared_encoder
 
 FRAME_BYTES = 1 << 20
 _SKIPPABLE, _INDEX = 0x184D2A5E, 0x184D2A5D
@@ -119,7 +119,7 @@ class TokenFileReader:
 
 def _write(vocabulary: str, end_id: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TokenIds(vocabulary), end_id.to_bytes(4, "little")
+        encoder, end = shared_encoder(vocabulary), end_id.to_bytes(4, "little")
         shard, tokens = TaskContext.get().partitionId(), 0
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)

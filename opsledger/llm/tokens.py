@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1_200_000
+# Kept by each Python worker over all its tasks, in about 200 bytes a word.
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 40
 
 # A space next to other white space belongs to a longer run; such texts are encoded whole.
@@ -58,3 +60,9 @@ class TokenIds:
             yield b"".join([new[word] if one is None else one for word, one in zip(words, ids)])
         if len(known) < REMEMBERED_WORDS:
             known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_REMEMBERED)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> TokenIds:
+    """One encoder for all tasks that a Python worker runs, so that known words stay known."""
+    return TokenIds(vocabulary)
