@@ -7,7 +7,7 @@ case, spaces and Unicode composition make different users.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.codecs import bytes_to_long, long_to_bytes, long_to_hex
@@ -42,15 +42,15 @@ def encode_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def decode_count_log(log: DataFrame) -> DataFrame:
-    """Changelog records as ``user_id, clicks, kpart, msg_offset``.
+def decode_count_log(log: DataFrame, *columns: str) -> DataFrame:
+    """Changelog records as ``user_id, clicks, kpart, msg_offset`` and any further ``columns``.
 
     Records with a NULL key or a NULL (or not 8-byte) value delete nothing
     and are dropped.
     """
     clicks = bytes_to_long(F.col("count_value"))
     return log.select(
-        F.col("user_key").alias("user_id"), clicks.alias("clicks"), "kpart", "msg_offset"
+        F.col("user_key").alias("user_id"), clicks.alias("clicks"), "kpart", "msg_offset", *columns
     ).where(F.col("user_id").isNotNull() & F.col("clicks").isNotNull())
 
 
@@ -94,3 +94,25 @@ def lookup_counts(requests: DataFrame, counts: DataFrame) -> DataFrame:
         F.coalesce(F.col("known_clicks"), F.lit(0).cast("bigint"))
     )
     return joined.select("request_id", "user_key", clicks.alias("clicks"))
+
+
+def counts_as_of(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """Answer each request with the count published when it was asked: ``request_id, user_key, requested_at, clicks``.
+
+    Of the user's records up to ``requested_at`` the one with the greatest offset
+    counts; 0 if there is none. Requests and records are put in one timeline per
+    user, so no request is paired with every record of a busy user.
+    """
+    known = decode_count_log(log.select("*", F.col("produced_at").alias("at")), "at")
+    records = known.select(
+        F.col("user_id").alias("user_key"), "at", F.lit(0).alias("asked"), F.struct("msg_offset", "clicks").alias("record"),
+        F.lit(None).cast("bigint").alias("request_id"),
+    )
+    asked = requests.select(
+        "user_key", F.col("requested_at").alias("at"), F.lit(1).alias("asked"),
+        F.lit(None).cast(records.schema["record"].dataType).alias("record"), "request_id",
+    )
+    timeline = Window.partitionBy("user_key").orderBy("at", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    answered = records.unionByName(asked).withColumn("latest", F.max("record").over(timeline)).where("asked = 1")
+    clicks = F.when(F.col("user_key") != "", F.col("latest.clicks"))
+    return answered.select("request_id", "user_key", F.col("at").alias("requested_at"), F.coalesce(clicks, F.lit(0)).cast("bigint").alias("clicks"))

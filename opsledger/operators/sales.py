@@ -12,7 +12,7 @@ the NULL year of its city.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.dates import day_first_year
@@ -198,3 +198,22 @@ def file_quality(lines: DataFrame) -> DataFrame:
         F.count_if(~valid).alias("n_rejected"),
         F.sum(F.col("prix").cast("bigint")).alias("revenue"),
     )
+
+
+def product_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` products with the most revenue per city and year: ``ville, annee, rang, produit, total_prix, part``.
+
+    ``part`` is the product's share of the city's revenue in that year, NULL if that
+    is 0. Lines are first summed per product, so windows see one row per product.
+    """
+    totals = with_sale_year(sales).groupBy("ville", "annee", "produit").agg(F.sum("prix").alias("total_prix"))
+    group = Window.partitionBy("ville", "annee")
+    ranked = totals.select(
+        "ville",
+        "annee",
+        F.row_number().over(group.orderBy(F.desc("total_prix"), F.asc("produit"))).alias("rang"),
+        "produit",
+        "total_prix",
+        (F.col("total_prix") / F.nullif(F.sum("total_prix").over(group), F.lit(0))).alias("part"),
+    )
+    return ranked.where(F.col("rang") <= k)

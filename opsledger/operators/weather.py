@@ -13,7 +13,7 @@ micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.fields import field, split_dropping_trailing_empty
@@ -250,3 +250,23 @@ def station_quality(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) ->
         "*",
         F.when(F.col("n_valid") > 0, F.col("n_hot") / F.col("n_valid")).alias("hot_share"),
     )
+
+
+def heat_waves(messages: DataFrame, min_days: int = 3) -> DataFrame:
+    """Longest runs of consecutive hot days per station: ``station, first_day, last_day, n_days, max_temperature``.
+
+    A day is hot if the station sent a reading above 30 °C on it (UTC, by
+    ``produced_at``). Readings are first reduced to one row per station and day; days
+    of one run share the difference between their date and their rank.
+    """
+    hot = _with_values(messages).where(_is_valid() & is_hot(F.col("temperature")))
+    day = F.to_date(F.to_utc_timestamp("produced_at", F.current_timezone())).alias("day")
+    days = hot.groupBy(field(F.col(_FIELDS), 1).alias("station"), day).agg(F.max("temperature").alias("hottest"))
+    rank = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", rank)).groupBy("station", "run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").cast("int").alias("n_days"),
+        F.max("hottest").alias("max_temperature"),
+    )
+    return runs.where(F.col("n_days") >= min_days).drop("run")

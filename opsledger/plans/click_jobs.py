@@ -17,7 +17,14 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 from opsledger.functions.codecs import bytes_to_long
 from opsledger.operators import clicks
 from opsledger.session import run_folder
-from opsledger.sources.tables import click_count_log, click_messages, lookup_requests
+from opsledger.sources.tables import (
+    CLICK_COUNT_LOG,
+    LOOKUP_REQUESTS,
+    click_count_log,
+    click_messages,
+    lookup_requests,
+    read_table,
+)
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
 from opsledger.streaming.runs import observed_batches, run_available
@@ -242,3 +249,10 @@ def click_count_app(spark: SparkSession, folder: str, arrivals: int = DEFAULT_AR
 
     clicks.lookup_counts(lookup_requests(spark, folder), snapshot).write.parquet(f"{run}/answers")
     return snapshot
+
+
+def clicks_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer each lookup request with the click count that was published when it was asked."""
+    requests = read_table(spark, folder, LOOKUP_REQUESTS, "request_id", "user_key", "requested_at")
+    log = read_table(spark, folder, CLICK_COUNT_LOG, "user_key", "count_value", "kpart", "msg_offset", "produced_at")
+    return clicks.counts_as_of(requests, log)

@@ -204,3 +204,8 @@ def sales_totals_merge(spark: SparkSession, folder: str, groups: int = DEFAULT_A
     for g in range(groups):
         merge_sales_files(store, lines.where(group == g))
     return store.read("totals")
+
+
+def sales_product_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The three products with the most revenue in each city and year, with their share."""
+    return sales.product_leaders(sales.typed_sales(sale_lines(spark, folder)))

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from opsledger.operators import weather
 from opsledger.session import run_folder
-from opsledger.sources.tables import weather_json_records, weather_messages
+from opsledger.sources.tables import WEATHER_MESSAGES, read_table, weather_json_records, weather_messages
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
 from opsledger.streaming.runs import observed_batches, run_available, run_available_together
@@ -210,3 +210,8 @@ def weather_json_averages(spark: SparkSession, folder: str, arrivals: int = DEFA
     changes = read_changelog(spark, changelog, JSON_CHANGE_SCHEMA)
     totals = latest_per_key(changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
     return weather.averages_from_totals(totals)
+
+
+def weather_heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's runs of three and more days in a row with readings above 30 °C."""
+    return weather.heat_waves(read_table(spark, folder, WEATHER_MESSAGES, "msg_value", "produced_at"))
