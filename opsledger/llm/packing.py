@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from opsledger.llm.tokens import shared_encoder
+from opsledger.llm.tokens import ROWS_AT_ONCE, shared_encoder
 
 # Remainders that a task gathers before it fills windows; bounds its memory.
 WAITING_PIECES = 4096
@@ -91,9 +91,9 @@ def _pack(vocabulary: str, capacity: int, end_id: int):
 
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"]
-            for first in range(0, len(ids), 500):
-                tokens = encoder.encode(texts.slice(first, 500).to_pylist())
-                for doc_id, found in zip(ids[first : first + 500], tokens):
+            for first in range(0, len(ids), ROWS_AT_ONCE):
+                tokens = encoder.encode(texts.slice(first, ROWS_AT_ONCE).to_pylist())
+                for doc_id, found in zip(ids[first : first + ROWS_AT_ONCE], tokens):
                     found += end
                     size = len(found) // 4
                     for start in range(0, size, capacity):

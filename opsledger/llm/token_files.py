@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.staging import stage
-from opsledger.llm.tokens import shared_encoder
+from opsledger.llm.tokens import ROWS_AT_ONCE, shared_encoder
 
 FRAME_BYTES = 1 << 20
 _SKIPPABLE, _INDEX = 0x184D2A5E, 0x184D2A5D
@@ -129,9 +129,9 @@ def _write(vocabulary: str, end_id: int, folder: str):
             writer = TokenFileWriter(file)
             for batch in batches:
                 ids = batch["doc_id"].to_pylist()
-                for first in range(0, len(ids), 500):
-                    found = encoder.encode(batch["text"].slice(first, 500).to_pylist())
-                    for doc_id, one in zip(ids[first : first + 500], found):
+                for first in range(0, len(ids), ROWS_AT_ONCE):
+                    found = encoder.encode(batch["text"].slice(first, ROWS_AT_ONCE).to_pylist())
+                    for doc_id, one in zip(ids[first : first + ROWS_AT_ONCE], found):
                         writer.add(doc_id, one + end)
                         tokens += len(one) // 4 + 1
             writer.close()

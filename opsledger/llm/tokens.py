@@ -1,27 +1,41 @@
 """Token ids of whole texts with a vocabulary file of the ``tokenizers`` library.
 
-Byte-pair merges never cross a space between words, so ids are looked up per
-word in a bounded memory and only unseen words are encoded. The ids are those
-that encoding the whole text gives.
+Byte-pair merges never cross a space between words, so each distinct word of many
+texts is looked up once, in a bounded memory, and only unseen words are encoded.
+The ids are those that encoding the whole text gives.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Kept by each Python worker over all its tasks, in about 200 bytes a word.
 REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 40
 
+# Texts to pass at once: more share more words, and take more memory.
+ROWS_AT_ONCE = 2000
+
+# Unseen words that are encoded together.
+JOINED_WORDS = 256
+
+# Runs of letters or of signs, which vocabularies split between. Words of such runs, also over
+# several lines, can be encoded together; an apostrophe can begin a part of its own and is left out.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+_PARTS = re.compile(f"[{_LETTERS}]+|[{_SIGNS}]+")
+_SIMPLE = re.compile(rf"[{_LETTERS}{_SIGNS}]+(?:\n+[{_LETTERS}{_SIGNS}]+)*")
+
 # A space next to other white space belongs to a longer run; such texts are encoded whole.
 _OTHER_SPACE = "\t\n\v\f\r \x85\xa0                　"
-_RUNS = [space + " " for space in _OTHER_SPACE]
 
 
 class TokenIds:
@@ -33,8 +47,15 @@ class TokenIds:
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        content = json.loads(vocabulary)
         # A text that spells a special token is split there first, so it is encoded whole.
-        self._whole = _RUNS + [token["content"] for token in json.loads(vocabulary)["added_tokens"]]
+        special = [re.escape(token["content"]) for token in content["added_tokens"]]
+        self._whole = "|".join([f"[{_OTHER_SPACE}] ", r"\x00", *special])
+        # Ids that end a word, in vocabularies that mark ends, or else those that begin one after a space.
+        self._suffix = content["model"].get("end_of_word_suffix")
+        self._marked = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in content["model"]["vocab"].items():
+            self._marked[number] = token.endswith(self._suffix) if self._suffix else token.startswith("Ġ")
         self._known: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
@@ -42,24 +63,55 @@ class TokenIds:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text as bytes; NULL counts as empty."""
-        known, pending, unseen = self._known, [], set()
-        for text in texts:
-            text = text or ""
-            if any(run in text for run in self._whole):
-                words = [text]
+    def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of simple words, each after a space: encoded together and cut at the marked ids."""
+        for first in range(0, len(words), JOINED_WORDS):
+            group = words[first : first + JOINED_WORDS]
+            (ids,) = self.encode_whole([" " + " ".join(group)])
+            marks = np.flatnonzero(self._marked[np.frombuffer(ids, "<u4")])
+            parts = [1 if not self._suffix or word.isalpha() else len(_PARTS.findall(word)) for word in group]
+            if len(marks) != sum(parts):
+                # Some letter becomes several signs when it is normalized.
+                yield from self.encode_whole([" " + word for word in group])
+                continue
+            if self._suffix:
+                cuts = [0, *(4 * marks[np.cumsum(parts) - 1] + 4).tolist()]
             else:
-                words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-            ids = list(map(known.get, words))
-            unseen.update(word for word, one in zip(words, ids) if one is None)
-            pending.append((words, ids))
-        words = list(unseen)
-        new = dict(zip(words, self.encode_whole(words)))
-        for words, ids in pending:
-            yield b"".join([new[word] if one is None else one for word, one in zip(words, ids)])
+                cuts = [*(4 * marks).tolist(), len(ids)]
+            yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space, or at a text's beginning if a NUL stands before it."""
+        known = self._known
+        found = list(map(known.get, words))
+        unseen = [word for word, ids in zip(words, found) if ids is None]
+        simple = [word for word in unseen if word.isalpha() or _SIMPLE.fullmatch(word)]
+        new = dict(zip(simple, self._encode_joined(simple)))
+        others = [word for word in unseen if word not in new]
+        new.update(zip(others, self.encode_whole([word[1:] if word[:1] == "\0" else " " + word for word in others])))
         if len(known) < REMEMBERED_WORDS:
             known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_REMEMBERED)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as bytes; NULL counts as empty."""
+        texts = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        whole = pc.match_substring_regex(texts, self._whole)
+        apart = iter(self.encode_whole(texts.filter(whole).to_pylist()))
+        nul, empty = pa.scalar("\0", pa.large_string()), pa.scalar("", pa.large_string())
+        split = pc.split_pattern(pc.binary_join_element_wise(nul, pc.if_else(whole, empty, texts), empty), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary.to_pylist())
+        places = words.indices.to_numpy()
+
+        # Lay the words' ids end to end in the order of the texts.
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        laid = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        for start, end, alone in zip(bounds, bounds[1:], whole.to_pylist()):
+            yield next(apart) if alone else laid[start:end]
 
 
 @lru_cache(maxsize=1)

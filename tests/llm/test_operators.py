@@ -145,6 +145,15 @@ def test_token_ids_equal_whole_encoding():
         assert list(encoder.encode(texts)) == encoder.encode_whole(texts) == list(encoder.encode(texts))
 
 
+def test_token_ids_of_random_texts():
+    rng = random.Random(5)
+    signs = [*"abzAZéßİñ½² ٣中क़éΣςǅK'.,!$_-\n\t09<|>", *" " * 12, "'s", "\n", "don't", "<|endoftext|>", "\0"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(3000)] + ["ab" * 50_000 + "9"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        encoder = TokenIds(vocabulary(name))
+        assert list(encoder.encode([None, *texts])) == encoder.encode_whole(["", *texts])
+
+
 def test_packed_pieces_cover_all_tokens_once(odd_docs):
     rows = packing.packed_pieces(odd_docs.where("doc_id < 8"), vocabulary("word_bpe_49k.json"), 64).collect()
     for key, first, limit in (("sequence_id", "offset", 64), ("doc_id", "start", None)):
