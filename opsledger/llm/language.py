@@ -93,6 +93,20 @@ def _cluster(weights: np.ndarray, centroids: int):
     return run
 
 
+def sampled_ids(docs: DataFrame, sample: int) -> DataFrame:
+    """The ``doc_id`` of at most ``sample`` rows per language: those whose ids have the lowest hashes.
+
+    A language's row count tells below which hash its sample lies, with ample room,
+    so few rows of even the most common language are sorted in one task.
+    """
+    rows = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    shares = rows.groupBy("lang").agg((F.lit(2 * sample + 50) / F.count("*")).alias("share"))
+    # One row per language, as the centroids that are learned from them.
+    rows = rows.join(F.broadcast(shares), "lang").where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("share"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return rows.select("doc_id", F.row_number().over(order).alias("place")).where(F.col("place") <= sample).select("doc_id")
+
+
 def learn_centroids(
     docs: DataFrame, folder: str, sample: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS
 ) -> Centroids:
@@ -100,10 +114,7 @@ def learn_centroids(
 
     At most ``sample`` rows per language are used, picked by a hash of the id.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
-    picked = picked.select("doc_id", F.row_number().over(order).alias("place")).where(F.col("place") <= sample)
-    picked = stage(picked.select("doc_id"), folder, "picked")
+    picked = stage(sampled_ids(docs.where("text is not null"), sample), folder, "picked")
     # Bounded by the sample size and the number of languages, so it can be sent to every task.
     texts = docs.select("doc_id", "text", "lang").where("lang is not null").join(F.broadcast(picked), "doc_id", "left_semi")
     texts = stage(texts.select("text", "lang"), folder, "sample")

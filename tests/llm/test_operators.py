@@ -301,3 +301,13 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, name):
     assert set(found) == ({8} if name == "matches" else {None, *range(9)})
     if name not in ("packing", "matches"):
         assert len(found) == 12
+
+
+def test_language_sample_takes_the_lowest_hashes(spark):
+    rows = spark.range(6000).selectExpr("id as doc_id", "case when id % 100 = 0 then 'fi' when id % 7 > 0 then 'en' end as lang")
+    found = {row.doc_id for row in language.sampled_ids(rows, 80).collect()}
+    hashed = rows.where("lang is not null").selectExpr("lang", "xxhash64(doc_id) as hash", "doc_id").collect()
+    expected = set()
+    for lang in ("en", "fi"):
+        expected |= {doc_id for _, doc_id in sorted((row.hash, row.doc_id) for row in hashed if row.lang == lang)[:80]}
+    assert found == expected and len(found) == 140
