@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from opsledger.functions.codecs import bytes_to_long
@@ -19,18 +20,19 @@ from opsledger.operators import clicks
 from opsledger.session import run_folder
 from opsledger.sources.tables import (
     CLICK_COUNT_LOG,
+    CLICK_MESSAGES,
     LOOKUP_REQUESTS,
     click_count_log,
     click_messages,
     lookup_requests,
     read_table,
+    table_path,
 )
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import TableReplay
-from opsledger.streaming.runs import observed_batches, run_available
+from opsledger.streaming.replay import stream_table
+from opsledger.streaming.runs import run_available, run_observed
 from opsledger.streaming.store import VersionedStore
 
-DEFAULT_ARRIVALS = 3
 TOP_USERS = 10
 
 COUNT_CHANGE_SCHEMA = StructType(
@@ -64,9 +66,25 @@ def click_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return clicks.click_counts(click_messages(spark, folder))
 
 
+def publish_click_counts(messages: DataFrame, changelog: str) -> DataStreamWriter:
+    """Count clicks per user on a stream of click messages.
+
+    ``messages`` is any streaming DataFrame with ``user_key`` and
+    ``msg_value`` columns, a live topic for one. Every micro-batch publishes
+    the new total of each user counted in it, with the total's 8-byte
+    big-endian form, to a replay-safe changelog. Three ``observe`` taps count
+    records received, clicks counted and users updated per batch without
+    changing what is published.
+    """
+    received = messages.observe("received", F.count(F.lit(1)).alias("n_records"))
+    counted = clicks.counted_clicks(received).observe("counted", F.count(F.lit(1)).alias("n_clicks"))
+    totals = clicks.encode_counts(clicks.click_counts(counted)).observe("updated", F.count(F.lit(1)).alias("n_users"))
+    return totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
 @dataclass
 class ClickStreamRun:
-    """Where one run of the click counting stream put its outputs."""
+    """What one run of the click counting stream published."""
 
     changes: DataFrame
     taps: list[dict]
@@ -76,58 +94,40 @@ class ClickStreamRun:
         return latest_per_key(self.changes.select("user_id", "clicks", "batch_id"), "user_id").select("user_id", "clicks")
 
 
-def run_click_stream(
-    spark: SparkSession, messages: DataFrame, job: str, arrivals: int = DEFAULT_ARRIVALS
-) -> ClickStreamRun:
-    """Count clicks per user on a stream over ``messages`` arriving in parts.
-
-    The topic is replayed in ``arrivals`` consecutive record-id ranges; after
-    each one the query restarts from its checkpoint and drains what landed.
-    Every micro-batch publishes the new total of each user counted in it,
-    with the total's 8-byte big-endian form, to a replay-safe changelog.
-    Three ``observe`` taps count records received, clicks counted and users
-    updated per batch without changing what is published.
-    """
+def run_click_stream(spark: SparkSession, folder: str, job: str, arrivals: int | None = None) -> ClickStreamRun:
+    """Run ``publish_click_counts`` over the message table."""
     run = run_folder(spark, job)
-    replay = TableReplay(messages, "record_id", arrivals, f"{run}/landing")
     changelog = f"{run}/changelog"
+    taps: list[dict] = []
 
-    def writer():
-        received = replay.stream(spark).observe("received", F.count(F.lit(1)).alias("n_records"))
-        counted = clicks.counted_clicks(received).observe("counted", F.count(F.lit(1)).alias("n_clicks"))
-        totals = clicks.encode_counts(clicks.click_counts(counted)).observe(
-            "updated", F.count(F.lit(1)).alias("n_users")
-        )
-        return totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+    def drain(messages: DataFrame) -> None:
+        names = {"received": "n_records", "counted": "n_clicks", "updated": "n_users"}
+        taps.extend(run_observed(spark, publish_click_counts(messages, changelog), f"{run}/checkpoint", names))
 
-    taps: list[dict] = []
-    for k in range(arrivals):
-        replay.land(k)
-        query = run_available(writer(), f"{run}/checkpoint")
-        taps += observed_batches(query, {"received": "n_records", "counted": "n_clicks", "updated": "n_users"})
+    messages, path = click_messages(spark, folder), table_path(folder, CLICK_MESSAGES)
+    stream_table(messages, path, "record_id", arrivals, f"{run}/landing", drain)
     return ClickStreamRun(changes=read_changelog(spark, changelog, COUNT_CHANGE_SCHEMA), taps=taps)
 
 
-def clicks_stream_counts(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def clicks_stream_counts(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Running click counts per user, as last published by the stream."""
-    return run_click_stream(spark, click_messages(spark, folder), "clicks_stream_counts", arrivals).counts()
+    return run_click_stream(spark, folder, "clicks_stream_counts", arrivals).counts()
 
 
-def clicks_stream_changelog(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def clicks_stream_changelog(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Per micro-batch, the changed totals as 16 hex digits of their 8 bytes."""
-    run = run_click_stream(spark, click_messages(spark, folder), "clicks_stream_changelog", arrivals)
+    run = run_click_stream(spark, folder, "clicks_stream_changelog", arrivals)
     return run.changes.select("batch_id", "user_id", "value_hex")
 
 
 def clicks_stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Counts after a first run over part of the topic and a second run on its checkpoint."""
-    return run_click_stream(spark, click_messages(spark, folder), "clicks_stream_resume", 2).counts()
+    return run_click_stream(spark, folder, "clicks_stream_resume", 2).counts()
 
 
-def clicks_stream_tap(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def clicks_stream_tap(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Per micro-batch: records received, clicks counted, users updated."""
-    run = run_click_stream(spark, click_messages(spark, folder), "clicks_stream_tap", arrivals)
-    return spark.createDataFrame(run.taps, TAP_SCHEMA)
+    return spark.createDataFrame(run_click_stream(spark, folder, "clicks_stream_tap", arrivals).taps, TAP_SCHEMA)
 
 
 def current_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,27 +152,28 @@ def clicks_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return clicks.lookup_counts(lookup_requests(spark, folder), current_counts(spark, folder))
 
 
-def clicks_lookup_stream(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def answer_lookups(requests: DataFrame, counts: DataFrame, answers: str) -> DataStreamWriter:
+    """Answer a stream of lookup requests from ``counts``, appending to the table at ``answers``."""
+    answered = clicks.lookup_counts(requests, counts)
+    return answered.writeStream.outputMode("append").format("parquet").option("path", answers)
+
+
+def clicks_lookup_stream(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Lookup requests answered as a stream against a fixed counts table.
 
-    The counts snapshot is written once; requests arrive in request-id
-    ranges and a stream-static left join answers them into an append-only
-    answers table, restarting from its checkpoint after every arrival.
+    The counts snapshot is written once; a stream-static left join answers
+    the requests into an append-only answers table.
     """
     run = run_folder(spark, "clicks_lookup_stream")
     counts_path = f"{run}/current_counts"
     current_counts(spark, folder).select("user_id", "clicks").write.parquet(counts_path)
-    replay = TableReplay(lookup_requests(spark, folder), "request_id", arrivals, f"{run}/landing")
     answers = f"{run}/answers"
 
-    def writer():
-        counts = spark.read.parquet(counts_path)
-        answered = clicks.lookup_counts(replay.stream(spark), counts)
-        return answered.writeStream.outputMode("append").format("parquet").option("path", answers)
+    def drain(requests: DataFrame) -> None:
+        run_available(answer_lookups(requests, spark.read.parquet(counts_path), answers), f"{run}/checkpoint")
 
-    for k in range(arrivals):
-        replay.land(k)
-        run_available(writer(), f"{run}/checkpoint")
+    requests, path = lookup_requests(spark, folder), table_path(folder, LOOKUP_REQUESTS)
+    stream_table(requests, path, "request_id", arrivals, f"{run}/landing", drain)
     return spark.read.parquet(answers)
 
 
@@ -199,45 +200,37 @@ def upsert_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> Non
     store.commit(batch_id, {"counts": merged})
 
 
-def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Keep a stored current-counts table up to date from the changelog stream.
 
-    The changelog is replayed in record-id ranges (offset order within each
-    partition); every micro-batch is merged by ``upsert_counts`` from
-    ``foreachBatch``, and the query restarts from its checkpoint after every
-    arrival. Redelivered records change nothing: their offsets are not newer.
+    Every micro-batch is merged by ``upsert_counts`` from ``foreachBatch``.
+    Redelivered records change nothing: their offsets are not newer.
     """
     run = run_folder(spark, "click_counts_upsert")
     store = VersionedStore(spark, f"{run}/store", {"counts": CURRENT_COUNTS_SCHEMA})
-    replay = TableReplay(click_count_log(spark, folder), "record_id", arrivals, f"{run}/landing")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_counts(store, batch, batch_id)
 
-    def writer():
-        return replay.stream(spark).writeStream.foreachBatch(merge)
+    def drain(log: DataFrame) -> None:
+        run_available(log.writeStream.foreachBatch(merge), f"{run}/checkpoint")
 
-    for k in range(arrivals):
-        replay.land(k)
-        run_available(writer(), f"{run}/checkpoint")
+    log, path = click_count_log(spark, folder), table_path(folder, CLICK_COUNT_LOG)
+    stream_table(log, path, "record_id", arrivals, f"{run}/landing", drain)
     return store.read("counts").select("user_id", "clicks", "msg_offset")
 
 
-def click_count_app(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def click_count_app(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """The whole click job, from the click topic to answered lookups.
 
-    Publishes the keyed click records, counts clicks per user on a
-    restartable stream, publishes the running totals as 8-byte upserts,
+    Counts clicks per user on a restartable stream, publishes the running totals as 8-byte upserts,
     decodes that changelog back and keeps the latest count per user as the
     current counts table, then answers every lookup request from it. Returns
-    the counts snapshot; the records, changelog, counts table and answers
+    the counts snapshot; the changelog, counts table and answers
     stay under the run folder.
     """
     run = run_folder(spark, "click_count_app")
-    messages = click_messages(spark, folder)
-    clicks.click_records(messages).write.parquet(f"{run}/records")
-
-    stream = run_click_stream(spark, messages, "click_count_app", arrivals)
+    stream = run_click_stream(spark, folder, "click_count_app", arrivals)
     published = stream.changes.select(
         F.col("user_id").alias("user_key"), F.col("value").alias("count_value"), "batch_id"
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -16,13 +17,13 @@ from pyspark.sql.types import (
 from opsledger.operators import incidents
 from opsledger.session import run_folder
 from opsledger.sources.files import preview, read_json_records
-from opsledger.sources.tables import incident_lines, written
+from opsledger.sources.tables import INCIDENT_LINES, incident_lines, table_path, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import TableReplay
+from opsledger.streaming.replay import stream_table
 from opsledger.streaming.runs import run_available
 from opsledger.streaming.store import VersionedStore
 
-DEFAULT_ARRIVALS = 3
+MERGE_GROUPS = 3
 TOP_YEARS = 2
 PREVIEW_ROWS = 5
 
@@ -120,26 +121,28 @@ def incident_report(spark: SparkSession, folder: str) -> DataFrame:
     return by_service.orderBy(F.desc("nb_incidents"), F.col("service").asc_nulls_first())
 
 
-def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
-    """Incidents per department kept up to date as export lines arrive.
+def publish_service_counts(lines: DataFrame, changelog: str) -> DataStreamWriter:
+    """Count incidents per department on a stream of export lines.
 
     The stream declares the five-column layout: fields are taken by position,
-    and a file whose header (line 1) differs fails the job. The
-    running count restarts from its checkpoint after every arrival and
-    publishes changed counts per micro-batch to a replay-safe changelog.
+    and a file whose header (line 1) differs fails the job. The changed
+    counts of every micro-batch go to a replay-safe changelog.
     """
+    records = incidents.positional_fields(incidents.with_declared_header(lines))
+    counts = records.groupBy("service").agg(F.count(F.lit(1)).alias("nb_incidents"))
+    return counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
+def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+    """Incidents per department kept up to date as export lines arrive."""
     run = run_folder(spark, "incidents_stream_by_service")
-    replay = TableReplay(incident_lines(spark, folder), "line_id", arrivals, f"{run}/landing")
     changelog = f"{run}/changelog"
 
-    def writer():
-        records = incidents.positional_fields(incidents.with_declared_header(replay.stream(spark)))
-        counts = records.groupBy("service").agg(F.count(F.lit(1)).alias("nb_incidents"))
-        return counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+    def drain(lines: DataFrame) -> None:
+        run_available(publish_service_counts(lines, changelog), f"{run}/checkpoint")
 
-    for k in range(arrivals):
-        replay.land(k)
-        run_available(writer(), f"{run}/checkpoint")
+    lines, path = incident_lines(spark, folder), table_path(folder, INCIDENT_LINES)
+    stream_table(lines, path, "line_id", arrivals, f"{run}/landing", drain)
     changes = read_changelog(spark, changelog, SERVICE_COUNT_SCHEMA)
     return latest_per_key(changes, "service").drop("batch_id")
 
@@ -173,7 +176,7 @@ def merge_incident_files(store: VersionedStore, arriving_lines: DataFrame) -> in
     return version
 
 
-def incident_counts_merge(spark: SparkSession, folder: str, groups: int = DEFAULT_ARRIVALS) -> DataFrame:
+def incident_counts_merge(spark: SparkSession, folder: str, groups: int = MERGE_GROUPS) -> DataFrame:
     """Merge export files into stored counts per department and year.
 
     Files are dealt into ``groups`` by a hash of their name and merged in turn.

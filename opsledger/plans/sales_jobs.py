@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from opsledger.operators import sales
 from opsledger.session import run_folder
-from opsledger.sources.tables import sale_lines, written
+from opsledger.sources.tables import SALE_LINES, sale_lines, table_path, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import TableReplay
+from opsledger.streaming.replay import stream_table
 from opsledger.streaming.runs import run_available_together
 from opsledger.streaming.store import VersionedStore
 
 DEFAULT_CITY = "Velmora"
 DEFAULT_MIN_PRICE = 10000
-DEFAULT_ARRIVALS = 3
+MERGE_GROUPS = 3
 
 CITY_YEAR_SCHEMA = StructType(
     [
@@ -124,39 +125,40 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sales_stream_by_city_year(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def publish_sales_totals(lines: DataFrame, changelog: str) -> DataStreamWriter:
+    """Keep revenue per city and year over a stream of sales lines.
+
+    The changed totals of every micro-batch go to a replay-safe changelog.
+    """
+    totals = sales.revenue_by_city_year_unordered(sales.typed_sales(lines))
+    return totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
+def quarantine_lines(lines: DataFrame, path: str) -> DataStreamWriter:
+    """Append the rejected lines of a stream to the Parquet table at ``path``."""
+    return sales.rejected_sales(lines).writeStream.outputMode("append").format("parquet").option("path", path)
+
+
+def sales_stream_by_city_year(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Revenue per city and year kept up to date as sales lines arrive.
 
-    The line table arrives in ``arrivals`` consecutive line-id ranges. After
-    each arrival the running aggregate restarts from its checkpoint,
-    publishes the changed totals of every micro-batch to a replay-safe
-    changelog, and a second query appends rejected lines to a quarantine
-    table. The result is the latest published total of every group.
+    Returns the latest published total of every group; the changelog and the
+    rejected lines stay under the run folder.
     """
     run = run_folder(spark, "sales_stream_by_city_year")
-    replay = TableReplay(sale_lines(spark, folder), "line_id", arrivals, f"{run}/landing")
     changelog = f"{run}/changelog"
 
-    def totals_writer():
-        stream = replay.stream(spark)
-        totals = sales.revenue_by_city_year_unordered(sales.typed_sales(stream))
-        return totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
-
-    def rejects_writer():
-        stream = replay.stream(spark)
-        return (
-            sales.rejected_sales(stream)
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", f"{run}/rejects")
-        )
-
-    for k in range(arrivals):
-        replay.land(k)
+    def drain(lines: DataFrame) -> None:
         run_available_together(
-            [(totals_writer(), f"{run}/checkpoints/totals"), (rejects_writer(), f"{run}/checkpoints/rejects")]
+            [
+                (publish_sales_totals(lines, changelog), f"{run}/checkpoints/totals"),
+                (quarantine_lines(lines, f"{run}/rejects"), f"{run}/checkpoints/rejects"),
+            ]
         )
 
+    stream_table(
+        sale_lines(spark, folder), table_path(folder, SALE_LINES), "line_id", arrivals, f"{run}/landing", drain
+    )
     changes = read_changelog(spark, changelog, CITY_YEAR_SCHEMA)
     return latest_per_key(changes, ["ville", "annee"]).drop("batch_id")
 
@@ -191,7 +193,7 @@ def merge_sales_files(store: VersionedStore, arriving: DataFrame) -> int:
     return version
 
 
-def sales_totals_merge(spark: SparkSession, folder: str, groups: int = DEFAULT_ARRIVALS) -> DataFrame:
+def sales_totals_merge(spark: SparkSession, folder: str, groups: int = MERGE_GROUPS) -> DataFrame:
     """Merge the sales files into stored totals, a group of files at a time.
 
     Files are dealt into ``groups`` arrival groups by a hash of their name and

@@ -6,16 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from opsledger.operators import weather
 from opsledger.session import run_folder
-from opsledger.sources.tables import WEATHER_MESSAGES, read_table, weather_json_records, weather_messages
+from opsledger.sources.tables import (
+    WEATHER_JSON,
+    WEATHER_MESSAGES,
+    read_table,
+    table_path,
+    weather_json_records,
+    weather_messages,
+)
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import TableReplay
-from opsledger.streaming.runs import observed_batches, run_available, run_available_together
-
-DEFAULT_ARRIVALS = 3
+from opsledger.streaming.replay import stream_table
+from opsledger.streaming.runs import run_available, run_observed
 
 STATION_CHANGE_SCHEMA = StructType(
     [
@@ -80,96 +86,104 @@ def weather_averages_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return weather.averages_from_totals(weather.station_totals(readings))
 
 
+def publish_station_averages(messages: DataFrame, changelog: str) -> DataStreamWriter:
+    """Keep hot-weather means per station over a stream of weather messages.
+
+    ``messages`` is any streaming DataFrame with a ``msg_value`` column, a
+    live topic for one. Per micro-batch the running totals of every station
+    that received a hot reading go to a replay-safe changelog, with the
+    averages sentence. Two ``observe`` taps count hot readings and updated
+    stations without changing the published rows.
+    """
+    readings = weather.hot_fahrenheit_readings(messages).observe("hot_readings", F.count(F.lit(1)).alias("n_rows"))
+    published = weather.totals_with_sentence(weather.station_totals(readings)).observe(
+        "station_updates", F.count(F.lit(1)).alias("n_updates")
+    )
+    return published.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
+def quarantine_messages(messages: DataFrame, path: str) -> DataStreamWriter:
+    """Append the malformed messages of a stream to the Parquet table at ``path``."""
+    return weather.weather_rejects(messages).writeStream.outputMode("append").format("parquet").option("path", path)
+
+
+def publish_json_averages(records: DataFrame, changelog: str) -> DataStreamWriter:
+    """Keep means per record key over a stream of JSON readings, already in Fahrenheit.
+
+    Records without a key or value are skipped. Malformed JSON stops the
+    stream. Records group by their key, not the station inside the JSON.
+    """
+    keyed = records.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
+    readings = weather.decode_json_readings(keyed).select("msg_key", "temperature", "humidity")
+    published = weather.totals_with_sentence(weather.station_totals(readings, key="msg_key"))
+    return published.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
 @dataclass
 class WeatherStreamRun:
-    """Where one run of the station-averages stream put its outputs."""
+    """What one run of the station-averages stream published."""
 
     changes: DataFrame
-    rejects: DataFrame
     taps: list[dict]
 
     def totals(self) -> DataFrame:
-        return latest_per_key(self.changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
+        return latest_totals(self.changes)
+
+
+def latest_totals(changes: DataFrame) -> DataFrame:
+    """The last published totals of every station."""
+    return latest_per_key(changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
 
 
 def run_station_stream(
-    spark: SparkSession, messages: DataFrame, job: str, arrivals: int = DEFAULT_ARRIVALS
+    spark: SparkSession, folder: str, job: str, arrivals: int | None = None, quarantine: bool = False
 ) -> WeatherStreamRun:
-    """Run the hot-weather station stream over ``messages`` arriving in parts.
-
-    Per micro-batch the running totals of every station that received a hot
-    reading are published, with the averages sentence, to a replay-safe
-    changelog; malformed messages go to a quarantine table through a second
-    query. Both restart from their checkpoints after every arrival. Two
-    ``observe`` taps count hot readings and updated stations per batch
-    without changing the published rows.
-    """
+    """Run ``publish_station_averages`` over the message table, and ``quarantine_messages`` if asked."""
     run = run_folder(spark, job)
-    replay = TableReplay(messages, "record_id", arrivals, f"{run}/landing")
     changelog = f"{run}/changelog"
+    taps: list[dict] = []
 
-    def totals_writer():
-        readings = weather.hot_fahrenheit_readings(replay.stream(spark)).observe(
-            "hot_readings", F.count(F.lit(1)).alias("n_rows")
-        )
-        published = weather.totals_with_sentence(weather.station_totals(readings)).observe(
-            "station_updates", F.count(F.lit(1)).alias("n_updates")
-        )
-        return published.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
-
-    def rejects_writer():
-        return (
-            weather.weather_rejects(replay.stream(spark))
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", f"{run}/rejects")
-        )
+    def drain(messages: DataFrame) -> None:
+        names = {"hot_readings": "n_rows", "station_updates": "n_updates"}
+        writer = publish_station_averages(messages, changelog)
+        taps.extend(run_observed(spark, writer, f"{run}/checkpoints/totals", names))
+        if quarantine:
+            run_available(quarantine_messages(messages, f"{run}/rejects"), f"{run}/checkpoints/rejects")
 
-    taps: list[dict] = []
-    for k in range(arrivals):
-        replay.land(k)
-        totals, _ = run_available_together(
-            [(totals_writer(), f"{run}/checkpoints/totals"), (rejects_writer(), f"{run}/checkpoints/rejects")]
-        )
-        taps += observed_batches(totals, {"hot_readings": "n_rows", "station_updates": "n_updates"})
-
-    return WeatherStreamRun(
-        changes=read_changelog(spark, changelog, STATION_CHANGE_SCHEMA),
-        rejects=spark.read.parquet(f"{run}/rejects"),
-        taps=taps,
-    )
+    messages, path = weather_messages(spark, folder), table_path(folder, WEATHER_MESSAGES)
+    stream_table(messages, path, "record_id", arrivals, f"{run}/landing", drain)
+    return WeatherStreamRun(changes=read_changelog(spark, changelog, STATION_CHANGE_SCHEMA), taps=taps)
 
 
-def weather_station_averages(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def weather_station_averages(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """The whole weather job: running means per station from the raw topic.
 
     Returns the latest published state of every station, with its means
     and sentence; the changelog and quarantine stay under the run folder.
     """
-    run = run_station_stream(spark, weather_messages(spark, folder), "weather_station_averages", arrivals)
+    run = run_station_stream(spark, folder, "weather_station_averages", arrivals, quarantine=True)
     return weather.averages_from_totals(run.totals())
 
 
-def weather_stream_totals(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def weather_stream_totals(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Running Fahrenheit and humidity sums and counts per station."""
-    return run_station_stream(spark, weather_messages(spark, folder), "weather_stream_totals", arrivals).totals()
+    return run_station_stream(spark, folder, "weather_stream_totals", arrivals).totals()
 
 
-def weather_averages_changelog(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def weather_averages_changelog(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """The published updates: one keyed sentence per station changed in a batch."""
-    run = run_station_stream(spark, weather_messages(spark, folder), "weather_averages_changelog", arrivals)
+    run = run_station_stream(spark, folder, "weather_averages_changelog", arrivals)
     return run.changes.select("batch_id", F.col("station").alias("key"), "value")
 
 
-def weather_stream_tap(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
+def weather_stream_tap(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
     """Per micro-batch: hot readings received and stations updated."""
-    run = run_station_stream(spark, weather_messages(spark, folder), "weather_stream_tap", arrivals)
-    return spark.createDataFrame(run.taps, TAP_SCHEMA)
+    return spark.createDataFrame(run_station_stream(spark, folder, "weather_stream_tap", arrivals).taps, TAP_SCHEMA)
 
 
 def weather_stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Totals after a first run over part of the topic and a second run on its checkpoint."""
-    return run_station_stream(spark, weather_messages(spark, folder), "weather_stream_resume", 2).totals()
+    return run_station_stream(spark, folder, "weather_stream_resume", 2).totals()
 
 
 def weather_totals_json_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,36 +194,17 @@ def weather_totals_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-JSON_CHANGE_SCHEMA = STATION_CHANGE_SCHEMA
-
-
-def weather_json_averages(spark: SparkSession, folder: str, arrivals: int = DEFAULT_ARRIVALS) -> DataFrame:
-    """Second stage: running means per record key over JSON readings.
-
-    Records without a key or value are skipped; values are decoded with
-    failure on malformed JSON, which stops the stream and the job. Readings
-    are already in Fahrenheit, so no threshold applies, and records group by
-    their key, not the station inside the JSON.
-    """
+def weather_json_averages(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+    """Second stage: running means per record key over JSON readings."""
     run = run_folder(spark, "weather_json_averages")
-    replay = TableReplay(weather_json_records(spark, folder), "record_id", arrivals, f"{run}/landing")
     changelog = f"{run}/changelog"
 
-    def writer():
-        records = replay.stream(spark).where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull())
-        readings = weather.decode_json_readings(records).select(
-            "msg_key", "temperature", "humidity"
-        )
-        totals = weather.station_totals(readings, key="msg_key")
-        published = weather.totals_with_sentence(totals)
-        return published.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
-
-    for k in range(arrivals):
-        replay.land(k)
-        run_available(writer(), f"{run}/checkpoint")
-    changes = read_changelog(spark, changelog, JSON_CHANGE_SCHEMA)
-    totals = latest_per_key(changes.select(*TOTAL_COLUMNS, "batch_id"), "station").select(*TOTAL_COLUMNS)
-    return weather.averages_from_totals(totals)
+    def drain(records: DataFrame) -> None:
+        run_available(publish_json_averages(records, changelog), f"{run}/checkpoint")
+
+    records, path = weather_json_records(spark, folder), table_path(folder, WEATHER_JSON)
+    stream_table(records, path, "record_id", arrivals, f"{run}/landing", drain)
+    return weather.averages_from_totals(latest_totals(read_changelog(spark, changelog, STATION_CHANGE_SCHEMA)))
 
 
 def weather_heat_waves(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,13 @@ and sink progress all live in the checkpoint folder.
 
 from __future__ import annotations
 
-from typing import Callable
+import queue
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+LISTENER_TIMEOUT_SECONDS = 120
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -47,30 +51,53 @@ def run_available_together(runs: list[tuple[DataStreamWriter, str]]) -> list[Str
     return queries
 
 
-def observed_batches(query: StreamingQuery, names: dict[str, str]) -> list[dict]:
-    """Per micro-batch metrics from ``Dataset.observe`` taps on a finished run.
+class _QueryEvents(StreamingQueryListener):
+    """Queues every progress report and the end of each query of the session."""
+
+    def __init__(self):
+        self.events: queue.Queue = queue.Queue()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.events.put(event.progress)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.events.put(event)
+
+
+def run_observed(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, names: dict[str, str]
+) -> list[dict]:
+    """Run ``writer`` like ``run_available`` and return its ``observe`` taps per micro-batch.
 
     ``names`` maps an observation name to the metric column it holds. One
-    small dict per batch comes back; batches without data are skipped.
+    small dict per batch comes back; batches without data are skipped. The
+    taps come from a listener, as a query itself remembers only its latest
+    progress reports.
     """
-    rows = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics or {}
-        if not metrics:
-            continue
-        row = {"batch_id": progress.batchId}
-        for observation, column in names.items():
-            observed = metrics.get(observation)
-            row[column] = observed[column] if observed is not None else 0
-        rows.append(row)
-    return rows
-
-
-def run_in_arrivals(n_arrivals: int, land: Callable[[int], None], runs: list[Callable[[], object]]) -> list:
-    """Land each arrival, then run every query once over it, restarting each time."""
-    results = []
-    for k in range(n_arrivals):
-        land(k)
-        for run in runs:
-            results.append(run())
-    return results
+    listener = _QueryEvents()
+    spark.streams.addListener(listener)
+    try:
+        run_id = str(run_available(writer, checkpoint).runId)
+        rows = []
+        while True:
+            # Reports are delivered in order, so the end of the query comes after its last batch.
+            event = listener.events.get(timeout=LISTENER_TIMEOUT_SECONDS)
+            if str(event.runId) != run_id:
+                continue
+            if not isinstance(event, StreamingQueryProgress):
+                return rows
+            metrics = event.observedMetrics or {}
+            if metrics:
+                row = {"batch_id": event.batchId}
+                for observation, column in names.items():
+                    observed = metrics.get(observation)
+                    row[column] = observed[column] if observed is not None else 0
+                rows.append(row)
+    finally:
+        spark.streams.removeListener(listener)

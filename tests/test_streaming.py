@@ -1,10 +1,17 @@
 """The streaming plumbing: replay ranges, replay-safe changelogs, versioned stores."""
 
+from datetime import datetime
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from opsledger.plans import click_jobs, weather_jobs
 from opsledger.session import run_folder
+from opsledger.sources.topics import messages_from_kafka
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import TableReplay
+from opsledger.streaming.runs import run_available, run_observed
 from opsledger.streaming.store import VersionedStore
 
 SCHEMA = "k string, v bigint"
@@ -61,3 +68,58 @@ def test_store_shows_only_committed_versions(spark):
     store.commit(1, {"t": spark.createDataFrame([("a", 2)], SCHEMA)})
     assert store.current_version() == 1 and store.current_version(before=1) == 0
     assert [tuple(r) for r in store.read("t").collect()] == [("a", 2)]
+
+
+def test_taps_cover_more_batches_than_a_query_remembers(spark):
+    run = run_folder(spark, "many-batches")
+    spark.range(0, 1200, 1, 120).write.parquet(f"{run}/in")
+    stream = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", 1).parquet(f"{run}/in")
+    tapped = stream.observe("seen", F.count(F.lit(1)).alias("n"))
+    taps = run_observed(spark, tapped.writeStream.format("noop"), f"{run}/checkpoint", {"seen": "n"})
+    assert [tap["batch_id"] for tap in taps] == list(range(120))
+    assert sum(tap["n"] for tap in taps) == 1200
+
+
+def test_a_batch_that_fails_after_its_write_is_counted_once(spark):
+    run = run_folder(spark, "failed-batch")
+    spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "z")], "k string, t string").write.parquet(f"{run}/in")
+    write, failures = batch_folder_writer(f"{run}/log"), [True]
+
+    def write_then_fail_once(batch, batch_id):
+        write(batch, batch_id)
+        if failures:
+            failures.pop()
+            raise RuntimeError("lost after the write")
+
+    def writer():
+        counts = spark.readStream.schema("k string, t string").parquet(f"{run}/in").groupBy("k").count()
+        return counts.writeStream.outputMode("update").foreachBatch(write_then_fail_once)
+
+    with pytest.raises(StreamingQueryException):
+        run_available(writer(), f"{run}/checkpoint")
+    run_available(writer(), f"{run}/checkpoint")
+    changes = read_changelog(spark, f"{run}/log", spark.createDataFrame([], "k string, count bigint").schema)
+    assert sorted((r.k, r["count"], r.batch_id) for r in changes.collect()) == [("a", 2, 0), ("b", 1, 0)]
+
+
+def test_jobs_run_on_streams_shaped_like_a_topic(spark):
+    run = run_folder(spark, "live-topic")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    at = datetime(2026, 7, 1)
+
+    def topic(name, records):
+        rows = [(k and k.encode(), v and v.encode(), name, 0, i, at) for i, (k, v) in enumerate(records)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{run}/{name}")
+        return spark.readStream.schema(schema).parquet(f"{run}/{name}")
+
+    weather = messages_from_kafka(topic("weather", [(None, "S1,35,40"), (None, "S1,45,60"), (None, "S1,20,10"), (None, "bad")]))
+    run_available(weather_jobs.publish_station_averages(weather, f"{run}/averages"), f"{run}/c1")
+    run_available(weather_jobs.quarantine_messages(weather, f"{run}/rejects"), f"{run}/c2")
+    totals = weather_jobs.latest_totals(read_changelog(spark, f"{run}/averages", weather_jobs.STATION_CHANGE_SCHEMA))
+    assert [tuple(r) for r in totals.collect()] == [("S1", 208.0, 100.0, 2)]
+    assert [r.raw for r in spark.read.parquet(f"{run}/rejects").collect()] == ["bad"]
+
+    clicks = messages_from_kafka(topic("clicks", [("u1", "u1:click"), ("u1", "u1:click"), (None, "x"), ("u2", None)]), "user_key")
+    run_available(click_jobs.publish_click_counts(clicks, f"{run}/counts"), f"{run}/c3")
+    counts = read_changelog(spark, f"{run}/counts", click_jobs.COUNT_CHANGE_SCHEMA)
+    assert [(r.user_id, r.clicks) for r in counts.collect()] == [("u1", 2)]
