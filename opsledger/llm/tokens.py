@@ -28,16 +28,22 @@ ROWS_AT_ONCE = 2000
 # Unseen words that are encoded together.
 JOINED_WORDS = 256
 
-# Runs of letters or of signs, which vocabularies split between. Words of such runs, also over
-# several lines, can be encoded together; an apostrophe can begin a part of its own and is left out.
-_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
-_PARTS = re.compile(f"[{_LETTERS}]+|[{_SIGNS}]+")
-_SIMPLE = re.compile(rf"[{_LETTERS}{_SIGNS}]+(?:\n+[{_LETTERS}{_SIGNS}]+)*")
+# Vocabularies split between a letter and a sign after it, so a word is cut there and its letters are
+# shared with the same word without the sign. A NUL marks a part that no space precedes. Other letters
+# are left out, as some turn into a letter and a mark when they are normalized.
+_CUT, _CUT_MARK = r"([A-Za-zÀ-ÖØ-öø-ÿА-Яа-я])([!-&(-/:-@\[-`{-~])", "\\1 \0\\2"
 
 # A space next to other white space belongs to a longer run; such texts are encoded whole.
 _OTHER_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
 
+def _laid(ids: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` at ``places``, end to end, and the new runs' bounds."""
+    lengths = np.diff(bounds)[places]
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    return ids[np.arange(ends[-1]) + np.repeat(bounds[places] - ends[:-1], lengths)], ends
+
+
 class TokenIds:
     """Encode texts to little-endian unsigned 32-bit ids, without special tokens.
 
@@ -64,29 +70,25 @@ class TokenIds:
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
     def _encode_joined(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of simple words, each after a space: encoded together and cut at the marked ids."""
+        """The ids of words of letters, each after a space: encoded together and cut at the marked ids."""
         for first in range(0, len(words), JOINED_WORDS):
             group = words[first : first + JOINED_WORDS]
             (ids,) = self.encode_whole([" " + " ".join(group)])
             marks = np.flatnonzero(self._marked[np.frombuffer(ids, "<u4")])
-            parts = [1 if not self._suffix or word.isalpha() else len(_PARTS.findall(word)) for word in group]
-            if len(marks) != sum(parts):
+            if len(marks) != len(group):
                 # Some letter becomes several signs when it is normalized.
                 yield from self.encode_whole([" " + word for word in group])
                 continue
-            if self._suffix:
-                cuts = [0, *(4 * marks[np.cumsum(parts) - 1] + 4).tolist()]
-            else:
-                cuts = [*(4 * marks).tolist(), len(ids)]
+            cuts = [0, *(4 * marks + 4).tolist()] if self._suffix else [*(4 * marks).tolist(), len(ids)]
             yield from (ids[start:end] for start, end in zip(cuts, cuts[1:]))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space, or at a text's beginning if a NUL stands before it."""
+        """The ids of each word after a space, or without one if a NUL stands before it."""
         known = self._known
         found = list(map(known.get, words))
         unseen = [word for word, ids in zip(words, found) if ids is None]
-        simple = [word for word in unseen if word.isalpha() or _SIMPLE.fullmatch(word)]
-        new = dict(zip(simple, self._encode_joined(simple)))
+        letters = [word for word in unseen if word.isalpha()]
+        new = dict(zip(letters, self._encode_joined(letters)))
         others = [word for word in unseen if word not in new]
         new.update(zip(others, self.encode_whole([word[1:] if word[:1] == "\0" else " " + word for word in others])))
         if len(known) < REMEMBERED_WORDS:
@@ -101,15 +103,15 @@ class TokenIds:
         nul, empty = pa.scalar("\0", pa.large_string()), pa.scalar("", pa.large_string())
         split = pc.split_pattern(pc.binary_join_element_wise(nul, pc.if_else(whole, empty, texts), empty), " ")
         words = split.flatten().dictionary_encode()
-        ids = self._encode_words(words.dictionary.to_pylist())
-        places = words.indices.to_numpy()
-
-        # Lay the words' ids end to end in the order of the texts.
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        laid = np.frombuffer(b"".join(ids), "<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)].tobytes()
-        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        cut = pc.split_pattern(pc.replace_substring_regex(words.dictionary, _CUT, _CUT_MARK), " ")
+        parts = cut.flatten().dictionary_encode()
+        ids = self._encode_words(parts.dictionary.to_pylist())
+
+        # Lay the parts' ids end to end for each distinct word, and the words' ids for the texts.
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        laid, ends = _laid(np.frombuffer(b"".join(ids), "<u4"), ends, parts.indices.to_numpy())
+        laid, ends = _laid(laid, ends[cut.offsets.to_numpy()], words.indices.to_numpy())
+        laid, bounds = laid.tobytes(), (4 * ends[split.offsets.to_numpy()]).tolist()
         for start, end, alone in zip(bounds, bounds[1:], whole.to_pylist()):
             yield next(apart) if alone else laid[start:end]
 
