@@ -1,7 +1,8 @@
 """Find benchmark questions in documents, also when their numbers or names were changed.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders. Windows of template words are joined by hash. A match counts only
+placeholders; names also stay as words, which finds texts in capitals. Windows of
+template words are joined by hash. A match counts only
 if the replaced values are consistent: one value of the question always stands
 for the same value in the document, and the other way round.
 """
@@ -40,7 +41,7 @@ _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
-WINDOWS = "gram long, pos int, slots array<long>"
+WINDOWS = "gram long, pos int, slots array<long>, nameable boolean"
 _SLOTS = pa.list_(pa.int64())
 
 
@@ -49,58 +50,79 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(word_hashes(spaced, *word_spans(spaced, _BREAKS)))
 
 
-def templates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its words' hashes, and the same with placeholders for numbers, names and units.
+def _spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes separate words, and each word's start and end; a point or comma between digits belongs to the number."""
+    breaks, digits = _BREAKS[data], _DIGIT[data]
+    breaks[1:-1] &= ~(((data[1:-1] == 46) | (data[1:-1] == 44)) & digits[:-2] & digits[2:])
+    return breaks, *word_spans(breaks.astype(np.uint8), np.array([False, True]))
 
-    A name is a capitalised word that does not begin a sentence. A decimal number is one word.
+
+def _folded(data: np.ndarray) -> np.ndarray:
+    """The bytes without differences of letter case, in any script; the words stay as many."""
+    text = data.tobytes()
+    if text.isascii():
+        return LOWER[data]
+    return np.frombuffer(text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape"), np.uint8)
+
+
+def templates(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts in pieces: first row, first word of each text, the words' hashes, and the same with placeholders.
+
+    Placeholders stand for numbers, names and units. A name is a capitalised word that
+    does not begin a sentence. A decimal number is one word.
     """
     units = _unit_hashes()
-    for _, data, offsets in text_pieces(texts):
-        breaks = _BREAKS[data]
-        digits = _DIGIT[data]
-        # A point or comma between digits belongs to the number.
-        inner = ((data[1:-1] == 46) | (data[1:-1] == 44)) & digits[:-2] & digits[2:]
-        breaks[1:-1] &= ~inner
+    for first, data, offsets in text_pieces(texts):
+        breaks, starts, ends = _spans(data)
+        folded = _folded(data)
+        words = word_hashes(folded, *_spans(folded)[1:])
         # Capital letters A-Z, and those of two bytes that begin with C3.
-        accented = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
-        lower = LOWER[data]
-        lower[1:] += accented.astype(np.uint8) * np.uint8(32)
-        starts, ends = word_spans(breaks.astype(np.uint8), np.array([False, True]))
-        words = word_hashes(lower, starts, ends)
         upper = _UPPER[data]
-        upper[:-1] |= accented
+        upper[:-1] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
         sentences = np.concatenate(([0], np.cumsum(_ENDS[data] & breaks)))
         begins = np.ones(len(starts), bool)
         begins[1:] = sentences[starts[1:]] > sentences[ends[:-1]]
-        number = digits[starts]
+        number = _DIGIT[data[starts]]
         unit = np.zeros(len(starts), bool)
         unit[1:] = number[:-1] & np.isin(words[1:], units)
         shapes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(upper[starts] & ~begins, _NAME, words)))
-        bounds = np.searchsorted(starts, offsets)
-        for begin, end in zip(bounds[:-1], bounds[1:]):
-            yield words[begin:end], shapes[begin:end]
+        yield first, np.searchsorted(starts, offsets), words, shapes
 
 
-def text_windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[list[tuple[int, int, list[int]]]]:
-    """For each text, its template windows as hash, position and the values replaced in it.
+def _mostly_replaced(shapes: np.ndarray, size: int) -> np.ndarray:
+    """For every run of ``size`` words, whether over half of them are placeholders."""
+    counts = np.concatenate(([0], np.cumsum(shapes <= _UNIT)))
+    return 2 * (counts[size:] - counts[:-size]) > size
 
-    Windows that are mostly placeholders are left out. With ``wanted``, so are those
-    whose hash does not pass that filter.
+
+def text_windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, list[int], bool]]:
+    """The texts' template windows: row, hash, position, the values replaced, and whether names can be replaced there.
+
+    A window is given with placeholders for numbers, units and names, and again with the
+    names as words. The second one is the same in any letter case, so it also finds texts
+    in capitals, where nearly every word looks like a name. Windows that are mostly
+    placeholders are left out. With ``wanted``, so are those whose hash does not pass that filter.
     """
-    for words, shapes in templates(texts):
-        grams = gram_hashes(shapes, WINDOW)
-        if wanted is None:
-            places = np.arange(len(grams))
-        else:
-            first, second = _filter_places(grams)
-            places = np.flatnonzero(wanted[first] & wanted[second])
-        found = []
-        for place in places:
-            replaced = shapes[place : place + WINDOW] <= _UNIT
-            if 2 * np.count_nonzero(replaced) <= len(replaced):
-                values = words[place : place + WINDOW][replaced].view(np.int64).tolist()
-                found.append((int(grams[place].astype(np.int64)), int(place), values))
-        yield found
+    for first, bounds, words, shapes in templates(texts):
+        lengths = np.diff(bounds)
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        for size in range(1, WINDOW + 1) if wanted is None else [WINDOW]:
+            if len(words) < size:
+                break
+            # A text with fewer words than a window is one run.
+            inside = (owners[: len(owners) - size + 1] == owners[size - 1 :]) & (np.minimum(lengths, WINDOW)[owners[size - 1 :]] == size)
+            named, plain = gram_hashes(shapes, size), np.where(shapes == _NAME, words, shapes)
+            nameable = ~_mostly_replaced(shapes, size)
+            unnamed = gram_hashes(plain, size)
+            kinds = [(shapes, named, inside & nameable), (plain, unnamed, inside & (unnamed != named) & ~_mostly_replaced(plain, size))]
+            for kind, grams, chosen in kinds:
+                if wanted is not None:
+                    one, other = _filter_places(grams)
+                    chosen = chosen & wanted[one] & wanted[other]
+                for place in np.flatnonzero(chosen).tolist():
+                    values = words[place : place + size][kind[place : place + size] <= _UNIT].view(np.int64).tolist()
+                    owner = int(owners[place])
+                    yield first + owner, int(grams[place].astype(np.int64)), place - int(bounds[owner]), values, bool(nameable[place])
 
 
 def _filter_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +132,12 @@ def _filter_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _windows(key: str, wanted: np.ndarray | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch[key].to_pylist(), []
-            for doc_id, windows in zip(ids, text_windows(batch["text"], wanted)):
-                rows += [(doc_id, *window) for window in windows]
+            rows = list(text_windows(batch["text"], wanted))
             if rows:
-                kinds = [batch[key].type, pa.int64(), pa.int32(), _SLOTS]
-                columns = [pa.array(list(column), kind) for column, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, [key, "gram", "pos", "slots"])
+                places, *columns = zip(*rows)
+                columns = [pa.array(column, kind) for column, kind in zip(columns, [pa.int64(), pa.int32(), _SLOTS, pa.bool_()])]
+                ids = batch[key].take(pa.array(places, pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids, *columns], [key, "gram", "pos", "slots", "nameable"])
 
     return run
 
@@ -132,30 +153,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     """Documents that hold a benchmark item: ``doc_id, item_id, coverage, changed``.
 
     ``coverage`` is the share of the item's windows found with consistent values, at
-    least ``minimum``; ``changed`` is true if numbers, names or units differ. Items
-    shorter than a window are found only as whole texts; empty and NULL texts match
-    nothing. Rows that repeat an id count as one text.
+    least ``minimum``: of all windows, or of those that are not mostly numbers, names and
+    units, whichever is larger. ``changed`` is true if some were found only with other
+    numbers, names or units. Letter case plays no part. Items shorter than a window are
+    found only as whole texts; empty and NULL texts match nothing. Rows that repeat an id
+    count as one text.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = stage(items.mapInArrow(_windows("item_id"), f"item_id long, {WINDOWS}"), folder, "items")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("pos").alias("windows"))
+    sizes = items.groupBy("item_id").agg(
+        F.count_distinct("pos").alias("windows"), F.count_distinct(F.when(F.col("nameable"), F.col("pos"))).alias("nameable_windows")
+    )
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[[row[0] for row in items.select("gram").mapInArrow(_passing, "place long").distinct().collect()]] = True
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stage(texts.mapInArrow(_windows("doc_id", wanted), f"doc_id long, {WINDOWS}"), folder, "windows")
+    found = texts.mapInArrow(_windows("doc_id", wanted), f"doc_id long, {WINDOWS}").drop("nameable")
+    found = stage(found, folder, "windows")
 
-    asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"))
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs")
+    asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "nameable")
+    place = F.struct("item_pos", "nameable", F.arrays_zip("item_slots", "slots").alias("pairs"))
     runs = found.join(asked, "gram").groupBy("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
-    runs = runs.agg(F.collect_set("item_pos").alias("places"), pairs)
+    runs = runs.agg(F.collect_set(place).alias("places")).withColumn("pairs", F.array_distinct(F.flatten("places.pairs")))
     consistent = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
         F.size("pairs") == F.size(F.array_distinct("pairs.slots"))
     )
+    places = runs.where(consistent).select("doc_id", "item_id", F.explode("places").alias("place")).select("doc_id", "item_id", "place.*")
     same = F.forall("pairs", lambda pair: pair["item_slots"] == pair["slots"])
-    matches = runs.where(consistent).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched"), F.max(~same).alias("changed")
+    places = places.groupBy("doc_id", "item_id", "item_pos").agg(F.max("nameable").alias("nameable"), F.max(same).alias("same"))
+    matches = places.groupBy("doc_id", "item_id").agg(
+        F.count("*").alias("matched"), F.count_if("nameable").alias("nameable_matched"), F.max(~F.col("same")).alias("changed")
     )
-    covered = (F.col("matched") / F.col("windows")).alias("coverage")
+    covered = F.greatest(F.col("matched") / F.col("windows"), F.try_divide("nameable_matched", "nameable_windows")).alias("coverage")
     return matches.join(sizes, "item_id").select("doc_id", "item_id", covered, "changed").where(F.col("coverage") >= minimum)
 
 

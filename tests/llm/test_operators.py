@@ -257,6 +257,20 @@ def test_changed_questions_are_found_only_if_values_are_consistent(spark):
     assert {row.doc_id for row in left.collect()} == {3, 4, 5}
 
 
+def benchmark_coverage(spark, item, texts):
+    """Coverage of one item by number of the text, and whether it was changed."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs, benchmark, run_folder(spark, "test")).collect()
+    return {row.doc_id: (round(row.coverage, 2), row.changed) for row in found}
+
+
+def test_questions_are_found_in_any_letter_case(spark):
+    item = "A train leaves at 9 and Tom waits for it while Anna walks 4 km to the old station near the Łódź river"
+    texts = [f"Before. {item}. After".upper(), item.lower(), item.replace("4", "5").upper(), "NOTHING OF THE KIND STANDS HERE, NOT AT ALL"]
+    assert benchmark_coverage(spark, item, texts) == {0: (1, False), 1: (1, False), 2: (1, True)}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html lang=fr><title>A &amp; B</title><script>var t='</p>'</script><p>One<br>two &lt;3</p></html>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n{page}"
