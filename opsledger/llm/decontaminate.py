@@ -9,7 +9,7 @@ for the same value in the document, and the other way round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ _UPPER = np.zeros(256, bool)
 _UPPER[65:91] = True
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
-WINDOWS = "gram long, pos int, slots array<long>, nameable boolean"
+WINDOWS = "gram long, pos int, slots array<long>, nameable boolean, size int"
 _SLOTS = pa.list_(pa.int64())
 
 
@@ -95,49 +95,62 @@ def _mostly_replaced(shapes: np.ndarray, size: int) -> np.ndarray:
     return 2 * (counts[size:] - counts[:-size]) > size
 
 
-def text_windows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, int, list[int], bool]]:
-    """The texts' template windows: row, hash, position, the values replaced, and whether names can be replaced there.
+def text_windows(
+    texts: pa.Array, wanted: np.ndarray | None = None, sizes: Sequence[int] = ()
+) -> Iterator[tuple[int, int, int, list[int], bool, int]]:
+    """The texts' template windows: row, hash, position, values replaced, whether names can be replaced there, and words.
 
     A window is given with placeholders for numbers, units and names, and again with the
     names as words. The second one is the same in any letter case, so it also finds texts
-    in capitals, where nearly every word looks like a name. Windows that are mostly
-    placeholders are left out. With ``wanted``, so are those whose hash does not pass that filter.
+    in capitals, where nearly every word looks like a name. A window that is mostly
+    placeholders is given only with all its words as they are.
+
+    A text shorter than a window is one run of all its words. With ``wanted``, every text
+    gives its runs of each of ``sizes`` words whose hash passes that filter.
     """
     for first, bounds, words, shapes in templates(texts):
         lengths = np.diff(bounds)
         owners = np.repeat(np.arange(len(lengths)), lengths)
-        for size in range(1, WINDOW + 1) if wanted is None else [WINDOW]:
+        for size in range(1, WINDOW + 1) if wanted is None else sizes:
             if len(words) < size:
-                break
-            # A text with fewer words than a window is one run.
-            inside = (owners[: len(owners) - size + 1] == owners[size - 1 :]) & (np.minimum(lengths, WINDOW)[owners[size - 1 :]] == size)
+                continue
+            inside = owners[: len(owners) - size + 1] == owners[size - 1 :]
+            if wanted is None:
+                inside &= np.minimum(lengths, WINDOW)[owners[size - 1 :]] == size
             named, plain = gram_hashes(shapes, size), np.where(shapes == _NAME, words, shapes)
-            nameable = ~_mostly_replaced(shapes, size)
-            unnamed = gram_hashes(plain, size)
-            kinds = [(shapes, named, inside & nameable), (plain, unnamed, inside & (unnamed != named) & ~_mostly_replaced(plain, size))]
+            nameable, replaceable = ~_mostly_replaced(shapes, size), ~_mostly_replaced(plain, size)
+            unnamed = np.where(replaceable, gram_hashes(plain, size), gram_hashes(words, size))
+            kinds = [(shapes, named, inside & nameable), (plain, unnamed, inside & (unnamed != named))]
+            seen = set()
             for kind, grams, chosen in kinds:
                 if wanted is not None:
                     one, other = _filter_places(grams)
                     chosen = chosen & wanted[one] & wanted[other]
                 for place in np.flatnonzero(chosen).tolist():
-                    values = words[place : place + size][kind[place : place + size] <= _UNIT].view(np.int64).tolist()
-                    owner = int(owners[place])
-                    yield first + owner, int(grams[place].astype(np.int64)), place - int(bounds[owner]), values, bool(nameable[place])
+                    owner, gram, values = int(owners[place]), int(grams[place].astype(np.int64)), []
+                    if kind is shapes or replaceable[place]:
+                        values = words[place : place + size][kind[place : place + size] <= _UNIT].view(np.int64).tolist()
+                    if size < WINDOW:
+                        # Such a run is a whole question: once per text is enough.
+                        if (owner, gram, *values) in seen:
+                            continue
+                        seen.add((owner, gram, *values))
+                    yield first + owner, gram, place - int(bounds[owner]), values, bool(nameable[place]), size
 
 
 def _filter_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams >> np.uint64(64 - FILTER_BITS), grams & np.uint64((1 << FILTER_BITS) - 1)
 
 
-def _windows(key: str, wanted: np.ndarray | None = None):
+def _windows(key: str, wanted: np.ndarray | None = None, sizes: Sequence[int] = ()):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(text_windows(batch["text"], wanted))
+            rows = list(text_windows(batch["text"], wanted, sizes))
             if rows:
                 places, *columns = zip(*rows)
-                columns = [pa.array(column, kind) for column, kind in zip(columns, [pa.int64(), pa.int32(), _SLOTS, pa.bool_()])]
+                columns = [pa.array(column, kind) for column, kind in zip(columns, [pa.int64(), pa.int32(), _SLOTS, pa.bool_(), pa.int32()])]
                 ids = batch[key].take(pa.array(places, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, *columns], [key, "gram", "pos", "slots", "nameable"])
+                yield pa.RecordBatch.from_arrays([ids, *columns], [key, "gram", "pos", "slots", "nameable", "size"])
 
     return run
 
@@ -155,9 +168,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     ``coverage`` is the share of the item's windows found with consistent values, at
     least ``minimum``: of all windows, or of those that are not mostly numbers, names and
     units, whichever is larger. ``changed`` is true if some were found only with other
-    numbers, names or units. Letter case plays no part. Items shorter than a window are
-    found only as whole texts; empty and NULL texts match nothing. Rows that repeat an id
-    count as one text.
+    numbers, names or units. Letter case plays no part. Windows that are mostly numbers
+    and units, and items shorter than a window, are found too: the former only with equal
+    values, the latter as a whole. Empty and NULL texts match nothing. Rows that repeat an
+    id count as one text.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = stage(items.mapInArrow(_windows("item_id"), f"item_id long, {WINDOWS}"), folder, "items")
@@ -166,8 +180,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     )
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[[row[0] for row in items.select("gram").mapInArrow(_passing, "place long").distinct().collect()]] = True
+    # At most WINDOW rows.
+    lengths = sorted(row[0] for row in items.select("size").distinct().collect())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_windows("doc_id", wanted), f"doc_id long, {WINDOWS}").drop("nameable")
+    found = texts.mapInArrow(_windows("doc_id", wanted, lengths), f"doc_id long, {WINDOWS}").drop("nameable", "size")
     found = stage(found, folder, "windows")
 
     asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "nameable")

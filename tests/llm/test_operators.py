@@ -271,6 +271,19 @@ def test_questions_are_found_in_any_letter_case(spark):
     assert benchmark_coverage(spark, item, texts) == {0: (1, False), 1: (1, False), 2: (1, True)}
 
 
+def test_short_questions_are_found_inside_documents(spark):
+    around = "Many words stand before it. {} And many more words follow after that one."
+    texts = [around.format(text) for text in ("What is 3 plus 5?", "WHAT IS 4 PLUS 9?", "What is left?")]
+    assert benchmark_coverage(spark, "What is 3 plus 5?", texts) == {0: (1, False), 1: (1, True)}
+
+
+def test_questions_of_numbers_are_found_with_equal_values(spark):
+    item = "Sort 31 7 22 5 18 40 3 11 29"
+    texts = [f"The task was this. {item}. It took long.", "The task was this. Sort 32 8 23 6 19 41 4 12 30. It took long."]
+    assert benchmark_coverage(spark, item, texts) == {0: (1, False)}
+    assert benchmark_coverage(spark, "12 cm 5", ["It is 12 cm 5 or so, as far as anyone can tell from here", "It is 13 cm 6"]) == {0: (1, False)}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html lang=fr><title>A &amp; B</title><script>var t='</p>'</script><p>One<br>two &lt;3</p></html>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n{page}"
