@@ -2,9 +2,8 @@
 
 Texts become templates: numbers, names and units are replaced by typed
 placeholders; names also stay as words, which finds texts in capitals. Windows of
-template words are joined by hash. A match counts only
-if the replaced values are consistent: one value of the question always stands
-for the same value in the document, and the other way round.
+template words are joined by hash. A window counts if its values are unchanged, or if
+each of them always stands for the same value in that place of the document.
 """
 
 from __future__ import annotations
@@ -167,7 +166,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
 
     ``coverage`` is the share of the item's windows found with consistent values, at
     least ``minimum``: of all windows, or of those that are not mostly numbers, names and
-    units, whichever is larger. ``changed`` is true if some were found only with other
+    units, whichever is larger. ``changed`` is true if some stand there only with other
     numbers, names or units. Letter case plays no part. Windows that are mostly numbers
     and units, and items shorter than a window, are found too: the former only with equal
     values, the latter as a whole. Empty and NULL texts match nothing. Rows that repeat an
@@ -189,15 +188,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "nameable")
     place = F.struct("item_pos", "nameable", F.arrays_zip("item_slots", "slots").alias("pairs"))
     runs = found.join(asked, "gram").groupBy("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
-    runs = runs.agg(F.collect_set(place).alias("places")).withColumn("pairs", F.array_distinct(F.flatten("places.pairs")))
-    consistent = (F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))) & (
-        F.size("pairs") == F.size(F.array_distinct("pairs.slots"))
+    runs = runs.agg(F.collect_set(place).alias("places"))
+    runs = runs.withColumn("pairs", F.sort_array(F.array_distinct(F.flatten("places.pairs"))))
+    # Values of the item that stand for several values of the document.
+    unclear = F.filter("pairs", lambda pair, at: F.get("pairs", at - 1)["item_slots"] == pair["item_slots"])["item_slots"]
+    places = runs.select("doc_id", "item_id", unclear.alias("unclear"), F.explode("places").alias("place"))
+    same = F.forall("place.pairs", lambda pair: pair["item_slots"] == pair["slots"])
+    counts = same | ~F.arrays_overlap("place.pairs.item_slots", "unclear")
+    places = places.groupBy("doc_id", "item_id", "place.item_pos").agg(
+        F.max("place.nameable").alias("nameable"), F.max(same).alias("same"), F.max(counts).alias("counts")
     )
-    places = runs.where(consistent).select("doc_id", "item_id", F.explode("places").alias("place")).select("doc_id", "item_id", "place.*")
-    same = F.forall("pairs", lambda pair: pair["item_slots"] == pair["slots"])
-    places = places.groupBy("doc_id", "item_id", "item_pos").agg(F.max("nameable").alias("nameable"), F.max(same).alias("same"))
     matches = places.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("matched"), F.count_if("nameable").alias("nameable_matched"), F.max(~F.col("same")).alias("changed")
+        F.count_if("counts").alias("matched"),
+        F.count_if(F.col("counts") & F.col("nameable")).alias("nameable_matched"),
+        F.max(~F.col("same")).alias("changed"),
     )
     covered = F.greatest(F.col("matched") / F.col("windows"), F.try_divide("nameable_matched", "nameable_windows")).alias("coverage")
     return matches.join(sizes, "item_id").select("doc_id", "item_id", covered, "changed").where(F.col("coverage") >= minimum)

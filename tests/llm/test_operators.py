@@ -284,6 +284,17 @@ def test_questions_of_numbers_are_found_with_equal_values(spark):
     assert benchmark_coverage(spark, "12 cm 5", ["It is 12 cm 5 or so, as far as anyone can tell from here", "It is 13 cm 6"]) == {0: (1, False)}
 
 
+def test_one_other_value_leaves_the_rest_of_a_question_found(spark):
+    item = "At 9 the baker opens the shop and sells bread until noon, then rests, and at 9 the baker closes the door again"
+    once = item.replace("and at 9", "and at 8")
+    assert benchmark_coverage(spark, item, [item, once]) == {0: (1, False), 1: (0.56, True)}
+
+
+def test_different_values_may_become_equal(spark):
+    item = "Tom buys 3 apples and 5 pears at the market and carries them home"
+    assert benchmark_coverage(spark, item, [item.replace("3", "4").replace("5", "4")]) == {0: (1, True)}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html lang=fr><title>A &amp; B</title><script>var t='</p>'</script><p>One<br>two &lt;3</p></html>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n{page}"
