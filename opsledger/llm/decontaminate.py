@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsledger.llm.exact_dedup import text_digest
 from opsledger.llm.staging import stage
 from opsledger.llm.words import LOWER, gram_hashes, text_pieces, word_hashes, word_spans
 
@@ -161,17 +162,8 @@ def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64())})
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimum: float = MINIMUM_COVERAGE) -> DataFrame:
-    """Documents that hold a benchmark item: ``doc_id, item_id, coverage, changed``.
-
-    ``coverage`` is the share of the item's windows found with consistent values, at
-    least ``minimum``: of all windows, or of those that are not mostly numbers, names and
-    units, whichever is larger. ``changed`` is true if some stand there only with other
-    numbers, names or units. Letter case plays no part. Windows that are mostly numbers
-    and units, and items shorter than a window, are found too: the former only with equal
-    values, the latter as a whole. Empty and NULL texts match nothing. Rows that repeat an
-    id count as one text.
-    """
+def _matches(texts: DataFrame, key: str, benchmark: DataFrame, folder: str, minimum: float) -> DataFrame:
+    """Benchmark items in ``texts``, whose columns are ``key`` and ``text``: ``key, item_id, coverage, changed``."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = stage(items.mapInArrow(_windows("item_id"), f"item_id long, {WINDOWS}"), folder, "items")
     sizes = items.groupBy("item_id").agg(
@@ -181,34 +173,49 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     wanted[[row[0] for row in items.select("gram").mapInArrow(_passing, "place long").distinct().collect()]] = True
     # At most WINDOW rows.
     lengths = sorted(row[0] for row in items.select("size").distinct().collect())
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.mapInArrow(_windows("doc_id", wanted, lengths), f"doc_id long, {WINDOWS}").drop("nameable", "size")
+    found = texts.mapInArrow(_windows(key, wanted, lengths), f"{key} {texts.schema[key].dataType.simpleString()}, {WINDOWS}").drop("nameable", "size")
     found = stage(found, folder, "windows")
 
     asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "nameable")
     place = F.struct("item_pos", "nameable", F.arrays_zip("item_slots", "slots").alias("pairs"))
-    runs = found.join(asked, "gram").groupBy("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
+    runs = found.join(asked, "gram").groupBy(key, "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
     runs = runs.agg(F.collect_set(place).alias("places"))
     runs = runs.withColumn("pairs", F.sort_array(F.array_distinct(F.flatten("places.pairs"))))
     # Values of the item that stand for several values of the document.
     unclear = F.filter("pairs", lambda pair, at: F.get("pairs", at - 1)["item_slots"] == pair["item_slots"])["item_slots"]
-    places = runs.select("doc_id", "item_id", unclear.alias("unclear"), F.explode("places").alias("place"))
+    places = runs.select(key, "item_id", unclear.alias("unclear"), F.explode("places").alias("place"))
     same = F.forall("place.pairs", lambda pair: pair["item_slots"] == pair["slots"])
     counts = same | ~F.arrays_overlap("place.pairs.item_slots", "unclear")
-    places = places.groupBy("doc_id", "item_id", "place.item_pos").agg(
+    places = places.groupBy(key, "item_id", "place.item_pos").agg(
         F.max("place.nameable").alias("nameable"), F.max(same).alias("same"), F.max(counts).alias("counts")
     )
-    matches = places.groupBy("doc_id", "item_id").agg(
+    matches = places.groupBy(key, "item_id").agg(
         F.count_if("counts").alias("matched"),
         F.count_if(F.col("counts") & F.col("nameable")).alias("nameable_matched"),
         F.max(~F.col("same")).alias("changed"),
     )
     covered = F.greatest(F.col("matched") / F.col("windows"), F.try_divide("nameable_matched", "nameable_windows")).alias("coverage")
-    return matches.join(sizes, "item_id").select("doc_id", "item_id", covered, "changed").where(F.col("coverage") >= minimum)
+    return matches.join(sizes, "item_id").select(key, "item_id", covered, "changed").where(F.col("coverage") >= minimum)
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimum: float = MINIMUM_COVERAGE) -> DataFrame:
+    """Documents that hold a benchmark item: ``doc_id, item_id, coverage, changed``.
+
+    ``coverage`` is the share of the item's windows found with consistent values, at
+    least ``minimum``: of all windows, or of those that are not mostly numbers, names and
+    units, whichever is larger. ``changed`` is true if some stand there only with other
+    numbers, names or units. Letter case plays no part. Windows that are mostly numbers
+    and units, and items shorter than a window, are found too: the former only with equal
+    values, the latter as a whole. Empty and NULL texts match nothing. Rows that repeat an
+    id count as one text.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _matches(texts, "doc_id", benchmark, folder, minimum)
 
 
 def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = benchmark_matches(docs, benchmark, folder).select(F.col("doc_id").alias("leaked_id")).distinct()
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
+    texts = docs.select(text_digest(docs["text"]).alias("digest"), "text")
+    found = _matches(texts, "digest", benchmark, folder, MINIMUM_COVERAGE).select(F.col("digest").alias("leaked_digest")).distinct()
     found = stage(found, folder, "leaked")
-    return docs.join(found, docs["doc_id"] == found["leaked_id"], "left_anti")
+    return docs.join(found, text_digest(docs["text"]) == found["leaked_digest"], "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.components import connected
+from opsledger.llm.exact_dedup import text_digest
 from opsledger.llm.staging import COUNT_BLOCK, count_blocks, stage, summed_counts
 from opsledger.llm.words import mix, shingle_sets
 
@@ -45,18 +46,19 @@ def _profile(size: int):
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         shift = np.uint64(64 - COUNTER_BITS)
 
-        def rows(ids, sizes, keys, spreads, blocks=(), values=()):
+        def rows(ids, digests, sizes, keys, spreads, blocks=(), values=()):
             free = [None] * len(blocks)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(ids or free, pa.int64()),
+                    pa.array(digests or free, pa.binary()),
                     pa.array(sizes or free, pa.int64()),
                     pa.array(keys or free, pa.int64()),
                     pa.array(spreads or free, pa.list_(pa.int32())),
                     pa.array(list(blocks) or [None] * len(ids), pa.int32()),
                     pa.array(list(values) or [None] * len(ids), pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "node", "spread", "block", "counts"],
+                ["doc_id", "digest", "n_shingles", "node", "spread", "block", "counts"],
             )
 
         for batch in batches:
@@ -73,9 +75,9 @@ def _profile(size: int):
             if gathered:
                 counts += np.bincount(np.concatenate(gathered) >> shift, minlength=len(counts))
             if ids:
-                yield rows(ids, sizes, keys, spreads)
+                yield rows(ids, batch["digest"].to_pylist(), sizes, keys, spreads)
         numbers, values = zip(*count_blocks(counts))
-        yield rows([], [], [], [], numbers, values)
+        yield rows([], [], [], [], [], numbers, values)
 
     return run
 
@@ -169,23 +171,14 @@ def _ordered(left: str, right: str) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """For every row, its group of near-duplicates: ``doc_id, n_shingles, component_id``.
-
-    Two documents link when their sets of ``size``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100. ``component_id`` is the smallest
-    ``doc_id`` reachable by links. A text without words, or NULL, has an empty set
-    and no links. Rows that repeat a ``doc_id`` are compared by their own texts.
-    """
+def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """For every row of ``doc_id, text, digest``: ``doc_id, digest, n_shingles, top``; linked rows have the same ``top``."""
     texts = docs.select("doc_id", "text")
-    profile = stage(
-        texts.mapInArrow(_profile(size), "doc_id long, n_shingles long, node long, spread array<int>, block int, counts binary"),
-        folder,
-        "profile",
-    )
+    kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<int>, block int, counts binary"
+    profile = stage(docs.mapInArrow(_profile(size), kinds), folder, "profile")
     counts = summed_counts(profile.where("block is not null"), 1 << COUNTER_BITS)
     frequency = np.minimum(counts, (1 << COUNTER_BITS) - 1).astype(np.uint64)
-    profile = profile.where("block is null").select("doc_id", "n_shingles", "node", "spread")
+    profile = profile.where("block is null").select("doc_id", "digest", "n_shingles", "node", "spread")
 
     # N-grams that stand in the prefixes of two different sets.
     by_gram = Window.partitionBy("gram")
@@ -247,7 +240,18 @@ def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
     labels = connected(labels.unionByName(found), f"{folder}/groups")
 
     tops = profile.join(labels.select(F.col("a").alias("node"), "b"), "node", "left")
-    tops = stage(tops.select("doc_id", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
+    return stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
+
+
+def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
+    """For every row, its group of near-duplicates: ``doc_id, n_shingles, component_id``.
+
+    Two documents link when their sets of ``size``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100. ``component_id`` is the smallest
+    ``doc_id`` reachable by links. A text without words, or NULL, has an empty set
+    and no links. Rows that repeat a ``doc_id`` are compared by their own texts.
+    """
+    tops = _linked_sets(docs.select("doc_id", "text", F.lit(None).cast("binary").alias("digest")), folder, size, percent)
     lowest = tops.where("top is not null").groupBy("top").agg(F.min("doc_id").alias("lowest"))
     return tops.join(lowest, "top", "left").select(
         "doc_id", "n_shingles", F.when(F.col("top").isNull(), F.col("doc_id")).otherwise(F.col("lowest")).alias("component_id")
@@ -255,7 +259,18 @@ def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 8
 
 
 def keep_one_of_each_group(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays."""
-    groups = similar_groups(docs, folder, size, percent)
-    dropped = stage(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")), folder, "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` without near-duplicates: of each group one row with the smallest ``doc_id`` stays.
+
+    A NULL id stays only if its group has no other. Rows are told apart by id and text.
+    """
+    tops = _linked_sets(docs.select("doc_id", "text", text_digest(docs["text"]).alias("digest")), folder, size, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
+    rows = tops.where("top is not null").select("top", row.alias("row"))
+    rows = rows.join(rows.groupBy("top").agg(F.min("row").alias("first")), "top")
+    rows = rows.groupBy("row", (F.col("row") == F.col("first")).alias("stays")).count().where("not stays or count > 1")
+    rows = stage(rows.select(F.col("row.doc_id").alias("known_id"), F.col("row.digest").alias("known_digest"), "stays"), folder, "dropped")
+    same = docs["doc_id"].eqNullSafe(rows["known_id"]) & (text_digest(docs["text"]) == rows["known_digest"])
+    kept, repeated = docs.join(rows, same, "left_anti"), rows.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

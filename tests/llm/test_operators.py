@@ -88,6 +88,19 @@ def test_similar_groups_equal_brute_force(spark, size, percent):
     assert {row.doc_id: row.n_shingles for row in found} == {i: len(shingles(text, size)) for i, text in rows}
 
 
+def test_rows_that_share_an_id_are_dropped_by_their_own_texts(spark):
+    one, other = made_up_text(1, 60), made_up_text(2, 60)
+    rows = [(1, one), (2, one + " end"), (2, "another text"), (3, other), (3, other + " end"), (None, other.upper()), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    kept = [tuple(row) for row in ngram_join.keep_one_of_each_group(docs, run_folder(spark, "test")).collect()]
+    assert len(kept) == 5 and kept.count(rows[0]) == 1 and kept.count((4, "")) == 2 and (2, "another text") in kept
+    assert sum(doc_id == 3 for doc_id, _ in kept) == 1
+    benchmark = spark.createDataFrame([(10, other)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, one), (1, other), (None, other)], "doc_id long, text string")
+    left = decontaminate.drop_benchmark_documents(docs, benchmark, run_folder(spark, "test")).collect()
+    assert [tuple(row) for row in left] == [(1, one)]
+
+
 def test_components_of_a_long_chain(spark):
     nodes = random.Random(3).sample(range(1000), 300)
     links = spark.createDataFrame(list(zip(nodes[:149], nodes[1:150])) + list(zip(nodes[150:], nodes[151:])), "a long, b long")
