@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 _LANGUAGE = re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.IGNORECASE)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
+
 # Headers of the response that both derived records repeat.
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID", "WARC-IP-Address")
 
@@ -48,6 +51,50 @@ def split_block(data: bytes) -> tuple[bytes, bytes]:
     return data, b""
 
 
+def unchunk(body: bytes) -> bytes:
+    """The body without its chunk sizes; as it is if it does not begin with one, and as far as it goes if it is cut off."""
+    parts, place = [], 0
+    while size := _CHUNK.match(body, place):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        place = size.end() + length
+        place += 2 if body[place : place + 2] == b"\r\n" else body[place : place + 1] == b"\n"
+    return b"".join(parts) if parts else body
+
+
+def decompress(body: bytes, coding: str) -> bytes:
+    """Undo one content coding; a body that is not coded so, or in an unknown way, stays as it is."""
+    try:
+        if coding in ("br", "zstd"):
+            with pa.CompressedInputStream(pa.BufferReader(body), {"br": "brotli"}.get(coding, coding)) as stream:
+                return stream.read()
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            return body
+        # "deflate" is sent with and without a zlib header.
+        bare = coding == "deflate" and (len(body) < 2 or body[0] & 15 != 8 or int.from_bytes(body[:2]) % 31)
+        parts, rest = [], body
+        while rest:
+            member = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS | 32)
+            try:
+                parts.append(member.decompress(rest))
+            except zlib.error:
+                # Bytes after the last member do not belong to the page.
+                if not parts:
+                    raise
+                break
+            rest = member.unused_data
+        return b"".join(parts)
+    except (zlib.error, OSError):
+        return body
+
+
+def _codings(http: dict[str, str], name: str) -> list[str]:
+    """The codings that a header lists, the last applied first."""
+    return [coding.strip().lower() for coding in reversed(http.get(name, "").split(","))]
+
+
 def page_text(markup: str) -> str:
     """The visible text of an HTML page, one line per block."""
     text = _TAGS.sub("", _BLOCKS.sub("\n", _UNSEEN.sub(" ", markup)))
@@ -79,12 +126,17 @@ def derive(record: bytes) -> Iterator[tuple]:
         content = content[: int(source["Content-Length"])]
     http_head, body = split_block(content)
     http = {name.lower(): value for name, value in parse_headers(http_head).items()}
+    for coding in _codings(http, "transfer-encoding"):
+        body = unchunk(body) if coding == "chunked" else decompress(body, coding)
+    payload = body
+    for coding in _codings(http, "content-encoding"):
+        body = decompress(body, coding)
     charset = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
         markup = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         markup = body.decode("utf-8", "replace")
-    digest = source.get("WARC-Payload-Digest") or _digest(body)
+    digest = source.get("WARC-Payload-Digest") or _digest(payload)
     title, language = _TITLE.search(markup), _LANGUAGE.search(markup)
     fields = {
         "status": (http_head.split(b"\n")[0].decode("latin-1").split() + ["", ""])[1],

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on made-up texts."""
 
+import gzip
 import io
 import itertools
 import os
@@ -327,6 +328,31 @@ def test_derived_records_refer_to_their_response(spark):
     assert sum(row.records for row in written) == 2
 
 
+def response(headers, body):
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{headers}\r\n".encode() + body
+    head = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x>\r\nWARC-Block-Digest: sha1:B\r\nContent-Length: {len(http)}\r\n\r\n"
+    return head.encode() + http + b"\r\n\r\n"
+
+
+def test_bodies_are_decoded_as_their_headers_say():
+    page = "<p>Où est la gare ?</p><p>Là-bas.</p>".encode()
+    chunked = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (data[:5], data[5:])) + b"0\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    brotli = pa.compress(page, codec="brotli", asbytes=True)
+    bodies = [
+        ("Transfer-Encoding: chunked\r\n", chunked(page)),
+        ("Content-Encoding: gzip\r\n", gzip.compress(page)),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", chunked(gzip.compress(page))),
+        ("Content-Encoding: deflate\r\n", zlib.compress(page)),
+        ("Content-Encoding: deflate\r\n", bare.compress(page) + bare.flush()),
+        ("Content-Encoding: br\r\n", brotli),
+        # Headers kept from the transfer, body stored decoded.
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", page),
+    ]
+    for headers, body in bodies:
+        assert [row[5] for row in warc.derive(response(headers, body)) if row[1] == "conversion"] == ["Où est la gare ?\nLà-bas."]
+
+
 def operators(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([(1, made_up_text(2, 40))], "item_id long, text string")
