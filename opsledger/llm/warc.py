@@ -1,8 +1,8 @@
 """Derive metadata and plain-text records from WARC response records.
 
 Each response gives two records that refer to it: ``metadata`` with what its
-headers say, and ``conversion`` with the page's text. Target, date and digests of
-the response are kept.
+headers say, and ``conversion`` with the page's text. Target, date, digests and HTTP
+headers of the response are kept.
 """
 
 from __future__ import annotations
@@ -36,10 +36,15 @@ KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID", "WARC-IP-Add
 DERIVED = "record_id string, record_type string, refers_to string, target_uri string, source_digest string, text string, record binary"
 
 
-def parse_headers(block: bytes) -> dict[str, str]:
-    """Header lines after the first one, by name; names keep their spelling."""
+def header_lines(block: bytes) -> list[tuple[str, str]]:
+    """Names and values of the header lines after the first one; names keep their spelling."""
     lines = re.sub(rb"\r?\n[ \t]+", b" ", block).decode("utf-8", "replace").splitlines()[1:]
-    return {name.strip(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+    return [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
+
+
+def parse_headers(block: bytes) -> dict[str, str]:
+    """Header lines after the first one, by name."""
+    return dict(header_lines(block))
 
 
 def split_block(data: bytes) -> tuple[bytes, bytes]:
@@ -106,11 +111,12 @@ def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record(kind: str, source: dict[str, str], mime: str, block: bytes) -> tuple[str, bytes]:
+def _record(kind: str, source: dict[str, str], mime: str, block: bytes, more: dict[str, str] | None = None) -> tuple[str, bytes]:
     """A new record that refers to ``source``; its identifier follows from the source's."""
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source.get('WARC-Record-ID', '') + kind)}>"
     headers = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source.get("WARC-Record-ID", "")}
     headers |= {name: source[name] for name in KEPT_HEADERS if name in source}
+    headers |= more or {}
     headers |= {"WARC-Block-Digest": _digest(block), "Content-Type": mime, "Content-Length": str(len(block))}
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return record_id, head.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -125,7 +131,8 @@ def derive(record: bytes) -> Iterator[tuple]:
     if source.get("Content-Length", "").isdigit():
         content = content[: int(source["Content-Length"])]
     http_head, body = split_block(content)
-    http = {name.lower(): value for name, value in parse_headers(http_head).items()}
+    sent = header_lines(http_head)
+    http = {name.lower(): value for name, value in sent}
     for coding in _codings(http, "transfer-encoding"):
         body = unchunk(body) if coding == "chunked" else decompress(body, coding)
     payload = body
@@ -142,15 +149,18 @@ def derive(record: bytes) -> Iterator[tuple]:
         "status": (http_head.split(b"\n")[0].decode("latin-1").split() + ["", ""])[1],
         "content-type": http.get("content-type", ""),
         "source-payload-digest": digest,
+        "source-block-digest": source.get("WARC-Block-Digest") or _digest(content),
         "title": " ".join(html.unescape(title[1]).split()) if title else "",
         "language": language[1] if language else "",
     }
     described = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
+    # All headers as they were sent, also those that repeat.
+    described += "".join(f"http-header: {name}: {value}\r\n" for name, value in sent)
     text = page_text(markup)
     shared = (source.get("WARC-Record-ID"), source.get("WARC-Target-URI"), digest)
     record_id, made = _record("metadata", source, "application/warc-fields", described.encode())
     yield record_id, "metadata", *shared, described, made
-    record_id, made = _record("conversion", source, "text/plain; charset=utf-8", text.encode())
+    record_id, made = _record("conversion", source, "text/plain; charset=utf-8", text.encode(), {"WARC-Payload-Digest": digest})
     yield record_id, "conversion", *shared, text, made
 
 

@@ -353,6 +353,15 @@ def test_bodies_are_decoded_as_their_headers_say():
         assert [row[5] for row in warc.derive(response(headers, body)) if row[1] == "conversion"] == ["Où est la gare ?\nLà-bas."]
 
 
+def test_headers_and_digests_of_the_response_are_kept():
+    made = {row[1]: row for row in warc.derive(response("Server: a\r\nSet-Cookie: b=1\r\nSet-Cookie: c=2\r\n", b"<p>Text</p>"))}
+    digest, described = made["metadata"][4], made["metadata"][5].split("\r\n")
+    expected = ["Content-Type: text/html; charset=utf-8", "Server: a", "Set-Cookie: b=1", "Set-Cookie: c=2"]
+    assert [line for line in described if line.startswith("http-header: ")] == [f"http-header: {line}" for line in expected]
+    assert "source-block-digest: sha1:B" in described and f"source-payload-digest: {digest}" in described
+    assert warc.parse_headers(warc.split_block(made["conversion"][6])[0])["WARC-Payload-Digest"] == digest
+
+
 def operators(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     benchmark = spark.createDataFrame([(1, made_up_text(2, 40))], "item_id long, text string")
