@@ -5,7 +5,7 @@ Two conventions are used by the inputs:
 - Java's ``String.split``: every separator splits, empty fields at the end
   are dropped and empty fields at the start are kept.
 - CSV: commas split, except inside a field enclosed in double quotes, which
-  loses its quotes.
+  loses its quotes. Text with quotes elsewhere is kept as written.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after a comma: a quoted field, which may hold commas, or the
-# text up to the next comma.
-_CSV_FIELD = r',("[^"]*"|[^,]*)'
+# Text enclosed in double quotes; a doubled quote inside stands for one.
+_ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+# One CSV field after a comma: an enclosed field, which may hold commas, or the
+# text up to the next comma. Quotes enclose a field only if they end with it.
+_CSV_FIELD = rf",({_ENCLOSED}(?=,|\z)|[^,]*)"
 
 # Separators that mean themselves in a Java regular expression.
 _PLAIN_SEPARATORS = {" ", ",", ";", ":", "\t"}
@@ -44,8 +47,8 @@ def csv_fields(line: Column) -> Column:
 
 
 def _csv_value(value: Column) -> Column:
-    quoted = value.rlike(r'\A".*"\z')
-    text = F.when(quoted, value.substr(F.lit(2), F.length(value) - 2)).otherwise(value)
+    inner = F.replace(value.substr(F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(value.rlike(rf"\A{_ENCLOSED}\z"), inner).otherwise(value)
     return F.when(text != "", text)
 
 

@@ -24,7 +24,7 @@ HOT_THRESHOLD_C = 30.0
 READING_COLUMNS = ("record_id", "station", "temperature", "humidity")
 
 # Numbers are read as text, so that only the allowed strings become special values.
-READING_TEXT_SCHEMA = "array<struct<station:string,temperature:string,humidity:string>>"
+READING_TEXT_SCHEMA = "array<struct<station:string,temperature:string,humidity:string,_end:string>>"
 
 
 _FIELDS = "_fields"
@@ -63,22 +63,6 @@ def _reject_reason():
     )
 
 
-def parse_weather_messages(messages: DataFrame) -> DataFrame:
-    """Apply the message rule to every message, keeping all messages.
-
-    Adds ``station, temperature, humidity`` (NULL on rejected messages) and
-    ``reject_reason`` (NULL on valid ones).
-    """
-    valid = _is_valid()
-    return _with_values(messages).select(
-        *messages.columns,
-        F.when(valid, field(F.col(_FIELDS), 1)).alias("station"),
-        F.when(valid, F.col("temperature")).alias("temperature"),
-        F.when(valid, F.col("humidity")).alias("humidity"),
-        F.when(~valid, _reject_reason()).alias("reject_reason"),
-    )
-
-
 def weather_readings(messages: DataFrame) -> DataFrame:
     """Valid messages as ``record_id, station, temperature, humidity`` (°C, %)."""
     return (
@@ -192,10 +176,14 @@ def decode_json_readings(records: DataFrame, value_col: str = "msg_value") -> Da
     humidity``.
     """
     value = F.col(value_col)
-    # As an array, so that text after the object is an error; exactly one object must be in it.
+    # The parser ignores what follows the first JSON value. So the record is read as the first of two
+    # objects in an array; the second holds the record's hash, which the record itself cannot supply.
     strict = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), READING_TEXT_SCHEMA, strict)
-    one = F.when(value.isNull() | (F.size(decoded) == 1) & decoded[0].isNotNull(), decoded)
+    end = F.xxhash64(value).cast("string")
+    text = F.concat(F.lit("["), value, F.lit(',{"_end":"'), end, F.lit('"}]'))
+    decoded = F.from_json(text, READING_TEXT_SCHEMA, strict)
+    alone = (F.size(decoded) == 2) & decoded[0].isNotNull() & (F.get(decoded, F.lit(1))["_end"] == end)
+    one = F.when(value.isNull() | alone, decoded)
     one = F.when(value.isNotNull() & one.isNull(), F.raise_error(F.lit("not one JSON object"))).otherwise(one)
     staged = records.select("*", F.explode(F.array(one)).alias("_decoded"))
     reading = F.col("_decoded")[0]

@@ -29,7 +29,7 @@ from opsledger.sources.tables import (
     table_path,
 )
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import stream_table
+from opsledger.streaming.replay import STOP_ONCE, stream_table
 from opsledger.streaming.runs import run_available, run_observed
 from opsledger.streaming.store import VersionedStore
 
@@ -158,7 +158,7 @@ def answer_lookups(requests: DataFrame, counts: DataFrame, answers: str) -> Data
     return answered.writeStream.outputMode("append").format("parquet").option("path", answers)
 
 
-def clicks_lookup_stream(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def clicks_lookup_stream(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """Lookup requests answered as a stream against a fixed counts table.
 
     The counts snapshot is written once; a stream-static left join answers
@@ -200,7 +200,7 @@ def upsert_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> Non
     store.commit(batch_id, {"counts": merged})
 
 
-def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """Keep a stored current-counts table up to date from the changelog stream.
 
     Every micro-batch is merged by ``upsert_counts`` from ``foreachBatch``.
@@ -220,7 +220,7 @@ def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None =
     return store.read("counts").select("user_id", "clicks", "msg_offset")
 
 
-def click_count_app(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def click_count_app(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """The whole click job, from the click topic to answered lookups.
 
     Counts clicks per user on a restartable stream, publishes the running totals as 8-byte upserts,

@@ -19,7 +19,7 @@ from opsledger.session import run_folder
 from opsledger.sources.files import preview, read_json_records
 from opsledger.sources.tables import INCIDENT_LINES, incident_lines, table_path, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import stream_table
+from opsledger.streaming.replay import STOP_ONCE, stream_table
 from opsledger.streaming.runs import run_available
 from opsledger.streaming.store import VersionedStore
 
@@ -133,7 +133,7 @@ def publish_service_counts(lines: DataFrame, changelog: str) -> DataStreamWriter
     return counts.writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
 
 
-def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def incidents_stream_by_service(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """Incidents per department kept up to date as export lines arrive."""
     run = run_folder(spark, "incidents_stream_by_service")
     changelog = f"{run}/changelog"

@@ -11,7 +11,7 @@ from opsledger.operators import sales
 from opsledger.session import run_folder
 from opsledger.sources.tables import SALE_LINES, sale_lines, table_path, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import stream_table
+from opsledger.streaming.replay import STOP_ONCE, stream_table
 from opsledger.streaming.runs import run_available_together
 from opsledger.streaming.store import VersionedStore
 
@@ -139,7 +139,7 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataStreamWriter:
     return sales.rejected_sales(lines).writeStream.outputMode("append").format("parquet").option("path", path)
 
 
-def sales_stream_by_city_year(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def sales_stream_by_city_year(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """Revenue per city and year kept up to date as sales lines arrive.
 
     Returns the latest published total of every group; the changelog and the

@@ -20,7 +20,7 @@ from opsledger.sources.tables import (
     weather_messages,
 )
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
-from opsledger.streaming.replay import stream_table
+from opsledger.streaming.replay import STOP_ONCE, stream_table
 from opsledger.streaming.runs import run_available, run_observed
 
 STATION_CHANGE_SCHEMA = StructType(
@@ -155,7 +155,7 @@ def run_station_stream(
     return WeatherStreamRun(changes=read_changelog(spark, changelog, STATION_CHANGE_SCHEMA), taps=taps)
 
 
-def weather_station_averages(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def weather_station_averages(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """The whole weather job: running means per station from the raw topic.
 
     Returns the latest published state of every station, with its means
@@ -194,7 +194,7 @@ def weather_totals_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def weather_json_averages(spark: SparkSession, folder: str, arrivals: int | None = None) -> DataFrame:
+def weather_json_averages(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
     """Second stage: running means per record key over JSON readings."""
     run = run_folder(spark, "weather_json_averages")
     changelog = f"{run}/changelog"

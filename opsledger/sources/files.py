@@ -104,12 +104,6 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType | str)
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def schema_report(df: DataFrame) -> DataFrame:
-    """Column positions, names and Spark types of a DataFrame's schema."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, "position INT, column_name STRING, data_type STRING")
-
-
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows by ``order_by``, planned as a top-n, not a full sort."""
     return df.orderBy(order_by).limit(n)

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # Input of one micro-batch, at most (one file is never split): 256 GB.
 BATCH_BYTES = 256 * 10**9
 
+# Arrivals of a job that is stopped and restarted once, in the middle of its table.
+STOP_ONCE = 2
+
 
 class TableReplay:
     """Lands ``table`` in ``n_parts`` consecutive ranges of ``order_col``."""

@@ -27,6 +27,20 @@ def test_csv_fields_remove_quotes_and_keep_empty_as_null(spark):
     assert got == [["1", "a, b", "c"], ["1", None, "c"], ["1", None], ["x"], ["é", "à"]]
 
 
+def test_csv_fields_lose_only_quotes_that_enclose_them(spark):
+    # Made-up lines with quotes inside text, doubled quotes, and quotes that never close.
+    lines = {
+        '1,"Panne" serveur,x': ["1", '"Panne" serveur', "x"],
+        '2,"dit ""non"" net",x': ["2", 'dit "non" net', "x"],
+        '3,"a, b",x': ["3", "a, b", "x"],
+        '4,"ouvert, puis,x': ["4", '"ouvert', " puis", "x"],
+        ',"x"': [None, "x"],
+        '5,"a" et "b",""': ["5", '"a" et "b"', None],
+        '6,"' + "é," * 20_000 + '"': ["6", "é," * 20_000],
+    }
+    assert one_column(spark, list(lines), csv_fields) == list(lines.values())
+
+
 def test_int32_accepts_sign_and_leading_zeros_within_range(spark):
     values = ["7", "+007", "-5", "2147483647", "-2147483648", "2147483648", "1.0", " 1", "1e3", "", None, "٤٢"]
     got = one_column(spark, values, int32_from_text)

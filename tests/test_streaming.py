@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from opsledger.plans import click_jobs, weather_jobs
+from opsledger.plans import click_jobs, incident_jobs, sales_jobs, weather_jobs
 from opsledger.session import run_folder
 from opsledger.sources.topics import messages_from_kafka
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
@@ -123,3 +124,45 @@ def test_jobs_run_on_streams_shaped_like_a_topic(spark):
     run_available(click_jobs.publish_click_counts(clicks, f"{run}/counts"), f"{run}/c3")
     counts = read_changelog(spark, f"{run}/counts", click_jobs.COUNT_CHANGE_SCHEMA)
     assert [(r.user_id, r.clicks) for r in counts.collect()] == [("u1", 2)]
+
+
+RESTARTED_JOBS = [
+    click_jobs.click_count_app,
+    click_jobs.click_counts_upsert,
+    click_jobs.clicks_lookup_stream,
+    incident_jobs.incidents_stream_by_service,
+    sales_jobs.sales_stream_by_city_year,
+    weather_jobs.weather_json_averages,
+    weather_jobs.weather_station_averages,
+]
+
+
+@pytest.mark.parametrize("job", RESTARTED_JOBS, ids=lambda job: job.__name__)
+def test_jobs_go_on_from_stored_state_after_a_stop(spark, small_folder, monkeypatch, job):
+    starts = []
+    start = DataStreamWriter.start
+
+    def started(writer, *args, **kwargs):
+        query = start(writer, *args, **kwargs)
+        query.awaitTermination()
+        starts.extend((query.id, progress.batchId) for progress in query.recentProgress if progress.numInputRows)
+        return query
+
+    monkeypatch.setattr(DataStreamWriter, "start", started)
+    job(spark, small_folder)
+    # A query keeps its id only on its own checkpoint, and goes on counting batches.
+    for query_id in {query_id for query_id, _ in starts}:
+        assert [batch for other, batch in starts if other == query_id] == [0, 1]
+
+
+def test_upsert_merges_into_stored_counts(spark, small_folder, monkeypatch):
+    bases = []
+    merge = click_jobs.upsert_counts
+
+    def merged(store, batch, batch_id):
+        bases.append(store.read("counts", store.current_version(before=batch_id)).count())
+        merge(store, batch, batch_id)
+
+    monkeypatch.setattr(click_jobs, "upsert_counts", merged)
+    click_jobs.click_counts_upsert(spark, small_folder)
+    assert bases[0] == 0 and bases[1] > 0

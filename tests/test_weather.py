@@ -224,7 +224,12 @@ def test_station_quality_counts_rejects_against_sender(spark, table_folder):
     assert got["Oujda"].n_valid == 1 and got["Oujda"].n_rejected == 4 and got[None].n_messages == 1
 
 
-@pytest.mark.parametrize("bad", ["", "{'station': 'A'}", '{"temperature": NaN}', '{"station": "A"} x', "{}, {}", "{", "5"])
+# Made-up records that are not one JSON object, some of which would close a list put around them.
+BAD_JSON = ["", "{'station': 'A'}", '{"temperature": NaN}', '{"station": "A"} x', "{}, {}", "{", "5", "null"]
+BAD_JSON += ['{"station": "A"}]', '{"station": "A"}] x', '{"station": "A"}],[{"station": "B"}', '{},{"_end":"1"}]', '{"station": "A']
+
+
+@pytest.mark.parametrize("bad", BAD_JSON)
 def test_invalid_json_fails_reading_and_counting(spark, bad):
     records = spark.createDataFrame([(1, '{"station": "A"}'), (2, bad)], "record_id long, msg_value string")
     with pytest.raises(Exception):
