@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm import decontaminate, exact_dedup, language, ngram_join, packing, quality, secret_ledger, token_files, toxicity
+from opsledger.llm import decontaminate, exact_dedup, language, licenses, ngram_join, packing, quality, secret_ledger, token_files, toxicity
 from opsledger.session import run_folder
 from opsledger.sources.tables import read_table
 
@@ -110,3 +110,27 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents", "doc_id", "text"))
+    starts = F.transform("phrases", lambda phrase: phrase["start"])
+    base, noticed = (F.transform(places, lambda place: place["label"]) for places in ("phrases", "notices"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    shares = F.transform("notices", lambda notice: notice["share"])
+    # A phrase alone names a licence without its notice.
+    phrase_score = F.when(F.size("phrases") > 0, F.lit(licenses.LEAST_SHARE)).otherwise(F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(F.concat(base, noticed)).alias("labels"),
+        F.greatest(phrase_score, F.array_max(shares)).alias("score"),
+    )
