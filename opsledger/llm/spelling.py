@@ -28,7 +28,7 @@ from opsledger.llm.words import LOWER, mix
 LETTERS = re.compile("[a-zÀ-ÿ]+")
 
 # Distinct words that a task counts before it passes the counts on, and edits that it generates at once.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 EDITS_AT_ONCE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
