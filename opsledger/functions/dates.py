@@ -1,4 +1,4 @@
-"""Strict calendar-date parsing from text."""
+"""Strict calendar-date parsing from text, and the calendar day of a time."""
 
 from __future__ import annotations
 
@@ -30,3 +30,8 @@ def day_first_year(text: Column) -> Column:
 def iso_date(text: Column) -> Column:
     """Date of a real ``yyyy-MM-dd`` date, NULL for any other text."""
     return strict_date(text, ISO_LAYOUT)
+
+
+def utc_day(at: Column) -> Column:
+    """Calendar day in UTC of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(at, F.current_timezone()))

@@ -13,7 +13,11 @@ to the positions that its own file's header gives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.dates import iso_date
@@ -103,14 +107,14 @@ def incidents_as_text(lines: DataFrame) -> DataFrame:
     return named_fields(lines).select("line_id", *INCIDENT_COLUMNS)
 
 
-def type_incidents(named: DataFrame) -> DataFrame:
-    """Typed records from named text fields.
+def type_incidents(named: DataFrame, *place: str) -> DataFrame:
+    """Typed records from named text fields, after the columns of ``place`` (``line_id`` by default).
 
     ``Id`` is an integer or NULL; ``date`` is a date when the text is a real
     ``yyyy-MM-dd`` date, else NULL.
     """
     return named.select(
-        "line_id",
+        *(place or ("line_id",)),
         int32_from_text(F.col("Id")).alias("Id"),
         "titre",
         "description",
@@ -241,3 +245,51 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return records.where((n_fields != len(INCIDENT_COLUMNS)) | ~F.coalesce(good_id, F.lit(False))).select(
         "line_id", "file_name", "line_no", F.col("value").alias("raw"), n_fields.alias("n_fields")
     )
+
+
+def _composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [name and unicodedata.normalize("NFC", name) for name in batch["service"].to_pylist()]
+        yield batch.append_column("composed", pa.array(names, pa.string()))
+
+
+def united_departments(services: DataFrame) -> DataFrame:
+    """``service, department`` for every distinct service: its spellings without outer spaces, composed, in lower case.
+
+    Nothing left, or NULL, gives the NULL department. Only distinct names leave the JVM.
+    """
+    names = services.select("service").distinct().mapInArrow(_composed, "service string, composed string")
+    department = F.lower(F.trim("composed"))
+    return names.select("service", F.when(department != "", department).alias("department"))
+
+
+def monthly_trend(incidents: DataFrame, months_before: int = 12) -> DataFrame:
+    """Incidents per department and month, beside the mean of the months before.
+
+    ``department, month, nb_incidents, avg_before`` from typed records. Of records that
+    share an Id the last line counts, those without one all count, and then those without
+    a date are left out. A department has a row for each month from its first incident to
+    its last; months without incidents have 0. ``avg_before`` covers up to ``months_before``
+    rows and is NULL in a department's first month.
+    """
+    records = incidents.select("line_id", "Id", "service", "date")
+    last = records.where("Id is not null").groupBy("Id").agg(F.max_by(F.struct("service", "date"), "line_id").alias("record"))
+    once = last.select("record.*").unionByName(records.where("Id is null").select("service", "date"))
+    by_name = once.where("date is not null").groupBy("service", F.trunc("date", "month").alias("month")).agg(F.count("*").alias("n"))
+    names = united_departments(by_name)
+    same = by_name["service"].eqNullSafe(names["service"])
+    counts = by_name.join(names, same).groupBy("department", "month").agg(F.sum("n").alias("n"))
+
+    # Every month of a department, with its count where there is one.
+    of_department = Window.partitionBy("department").orderBy("month")
+    following = F.coalesce(F.lead("month").over(of_department), F.add_months("month", 1))
+    filled = counts.select("department", "n", "month", following.alias("following"))
+    months = F.explode(F.expr("sequence(month, add_months(following, -1), interval 1 month)")).alias("filled_month")
+    filled = filled.select("department", "month", "n", months)
+    filled = filled.select(
+        "department",
+        F.col("filled_month").alias("month"),
+        F.when(F.col("filled_month") == F.col("month"), F.col("n")).otherwise(F.lit(0)).alias("nb_incidents"),
+    )
+    before = Window.partitionBy("department").orderBy("month").rowsBetween(-months_before, -1)
+    return filled.withColumn("avg_before", F.avg("nb_incidents").over(before))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.functions.dates import utc_day
 from opsledger.functions.fields import field, split_dropping_trailing_empty
 from opsledger.functions.numbers import java_double
 from opsledger.functions.text import averages_sentence
@@ -27,10 +28,11 @@ READING_COLUMNS = ("record_id", "station", "temperature", "humidity")
 READING_TEXT_SCHEMA = "array<struct<station:string,temperature:string,humidity:string,_end:string>>"
 
 
-_FIELDS = "_fields"
+# The column that holds a message's fields once it is split.
+FIELDS = "_fields"
 
 
-def _with_values(messages: DataFrame) -> DataFrame:
+def with_values(messages: DataFrame) -> DataFrame:
     """Split every message once at commas and type its second and third fields.
 
     ``temperature`` and ``humidity`` are both non-NULL exactly on the
@@ -39,8 +41,8 @@ def _with_values(messages: DataFrame) -> DataFrame:
     empty fields) wherever it matters. Both steps pass through ``explode`` of a one-element
     array: filters are not pushed below it, so each is computed once.
     """
-    staged = messages.select("*", F.explode(F.array(F.split(F.col("msg_value"), ",", -1))).alias(_FIELDS))
-    fields = F.col(_FIELDS)
+    staged = messages.select("*", F.explode(F.array(F.split(F.col("msg_value"), ",", -1))).alias(FIELDS))
+    fields = F.col(FIELDS)
     numbers = F.struct(
         java_double(field(fields, 2)).alias("temperature"), java_double(field(fields, 3)).alias("humidity")
     )
@@ -48,11 +50,12 @@ def _with_values(messages: DataFrame) -> DataFrame:
     return staged.select("*", "_numbers.temperature", "_numbers.humidity").drop("_numbers")
 
 
-def _is_valid():
+def is_valid():
+    """True for messages of ``with_values`` that the rule accepts."""
     return F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
 
 
-def _reject_reason():
+def reject_reason():
     """Why a message with a NULL value fails the rule."""
     kept = split_dropping_trailing_empty(F.col("msg_value"), ",")
     return (
@@ -66,18 +69,18 @@ def _reject_reason():
 def weather_readings(messages: DataFrame) -> DataFrame:
     """Valid messages as ``record_id, station, temperature, humidity`` (°C, %)."""
     return (
-        _with_values(messages)
-        .where(_is_valid())
-        .select("record_id", field(F.col(_FIELDS), 1).alias("station"), "temperature", "humidity")
+        with_values(messages)
+        .where(is_valid())
+        .select("record_id", field(F.col(FIELDS), 1).alias("station"), "temperature", "humidity")
     )
 
 
 def weather_rejects(messages: DataFrame) -> DataFrame:
     """Rejected messages as ``record_id, raw, reason``; reasons only for these."""
     return (
-        _with_values(messages)
-        .where(~_is_valid())
-        .select("record_id", F.col("msg_value").alias("raw"), _reject_reason().alias("reason"))
+        with_values(messages)
+        .where(~is_valid())
+        .select("record_id", F.col("msg_value").alias("raw"), reject_reason().alias("reason"))
     )
 
 
@@ -207,8 +210,8 @@ def json_readings(records: DataFrame) -> DataFrame:
 
 def reject_rate(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
     """Per topic partition: messages, valid readings, rejects and hot readings."""
-    valid = _is_valid()
-    return _with_values(messages).groupBy("kpart").agg(
+    valid = is_valid()
+    return with_values(messages).groupBy("kpart").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(~valid).alias("n_rejected"),
@@ -227,8 +230,8 @@ def station_quality(messages: DataFrame, threshold: float = HOT_THRESHOLD_C) ->
     hot station. One partial aggregate per task precedes the shuffle of
     station keys, so a station holding most messages costs one row per task.
     """
-    valid = _is_valid()
-    counted = _with_values(messages).groupBy(field(F.col(_FIELDS), 1).alias("station")).agg(
+    valid = is_valid()
+    counted = with_values(messages).groupBy(field(F.col(FIELDS), 1).alias("station")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_if(valid).alias("n_valid"),
         F.count_if(~valid).alias("n_rejected"),
@@ -247,9 +250,9 @@ def heat_waves(messages: DataFrame, min_days: int = 3) -> DataFrame:
     ``produced_at``). Readings are first reduced to one row per station and day; days
     of one run share the difference between their date and their rank.
     """
-    hot = _with_values(messages).where(_is_valid() & is_hot(F.col("temperature")))
-    day = F.to_date(F.to_utc_timestamp("produced_at", F.current_timezone())).alias("day")
-    days = hot.groupBy(field(F.col(_FIELDS), 1).alias("station"), day).agg(F.max("temperature").alias("hottest"))
+    hot = with_values(messages).where(is_valid() & is_hot(F.col("temperature")))
+    day = utc_day(F.col("produced_at")).alias("day")
+    days = hot.groupBy(field(F.col(FIELDS), 1).alias("station"), day).agg(F.max("temperature").alias("hottest"))
     rank = F.row_number().over(Window.partitionBy("station").orderBy("day"))
     runs = days.withColumn("run", F.date_sub("day", rank)).groupBy("station", "run").agg(
         F.min("day").alias("first_day"),

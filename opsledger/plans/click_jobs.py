@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from opsledger.functions.codecs import bytes_to_long
-from opsledger.operators import clicks
-from opsledger.session import run_folder
+from opsledger.operators import clicks, visits
+from opsledger.session import rocksdb_state, run_folder
 from opsledger.sources.tables import (
     CLICK_COUNT_LOG,
     CLICK_MESSAGES,
@@ -27,14 +27,19 @@ from opsledger.sources.tables import (
     lookup_requests,
     read_table,
     table_path,
+    written,
 )
+from opsledger.streaming import fs
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import STOP_ONCE, stream_table
 from opsledger.streaming.runs import run_available, run_observed
-from opsledger.streaming.store import VersionedStore
 
 TOP_USERS = 10
 
+# Partitions of the stored counts, by a hash of the user. A table keeps the number it began with.
+COUNT_BUCKETS = 64
+BUCKET = "bucket"
+
 COUNT_CHANGE_SCHEMA = StructType(
     [
         StructField("user_id", StringType()),
@@ -51,6 +56,15 @@ CURRENT_COUNTS_SCHEMA = StructType(
         StructField("kpart", IntegerType()),
     ]
 )
+VISIT_CHANGE_SCHEMA = StructType(
+    [
+        StructField("user_id", StringType()),
+        StructField("started_at", TimestampType()),
+        StructField("ended_at", TimestampType()),
+        StructField("clicks", LongType()),
+        StructField("removed", BooleanType()),
+    ]
+)
 TAP_SCHEMA = "batch_id BIGINT, n_records BIGINT, n_clicks BIGINT, n_users BIGINT"
 
 
@@ -177,27 +191,36 @@ def clicks_lookup_stream(spark: SparkSession, folder: str, arrivals: int | None
     return spark.read.parquet(answers)
 
 
-def upsert_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of changelog records into the stored current counts.
+def stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The current-counts table that ``upsert_counts`` keeps at ``path``; empty before the first batch."""
+    table = StructType([*CURRENT_COUNTS_SCHEMA.fields, StructField(BUCKET, IntegerType())])
+    if not fs.exists(spark, f"{path}/counts"):
+        return spark.createDataFrame([], table)
+    return spark.read.schema(table).parquet(f"{path}/counts")
+
 
-    Version ``batch_id`` is written from the newest version before it, so a
-    replayed batch rewrites its own version from the same base. Within the
-    batch the latest record per user is taken first (map-side combined);
-    then a full outer join on the user keeps the stored row unless the
-    incoming one comes from a later position.
+def upsert_counts(path: str, batch: DataFrame, batch_id: int, buckets: int = COUNT_BUCKETS) -> None:
+    """Merge one batch of changelog records into the stored current counts at ``path``.
+
+    The table is partitioned by a hash of the user, and only partitions with users of the
+    batch are read and rewritten. Their new content is written apart first: if the job
+    dies while it replaces them, the repeated batch replaces them from there. Stored and
+    arriving counts are treated alike, the latest offset wins, so a repeated batch
+    changes nothing.
     """
-    base = store.current_version(before=batch_id)
-    columns = CURRENT_COUNTS_SCHEMA.fieldNames()
-    stored = store.read("counts", base).withColumn("stored", F.lit(True))
-    incoming = clicks.latest_counts(clicks.decode_count_log(batch))
-    incoming = incoming.select(*[F.col(c).alias(f"new_{c}") for c in columns], F.lit(True).alias("arrived"))
-    joined = stored.join(incoming, stored["user_id"] == incoming["new_user_id"], "full_outer")
-    later = F.struct("new_msg_offset", "new_kpart") > F.struct("msg_offset", "kpart")
-    take_new = F.col("arrived").isNotNull() & (F.col("stored").isNull() | later)
-    merged = joined.select(
-        *[F.when(take_new, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in columns]
-    )
-    store.commit(batch_id, {"counts": merged})
+    spark = batch.sparkSession
+    merged = f"{path}/merging/batch={batch_id}"
+    if not fs.exists(spark, f"{merged}/_SUCCESS"):
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias(BUCKET)
+        incoming = written(clicks.latest_counts(clicks.decode_count_log(batch)).select("*", bucket), f"{merged}-incoming")
+        # At most one number for each partition.
+        touched = [row[BUCKET] for row in incoming.select(BUCKET).distinct().collect()]
+        stored = stored_counts(spark, path).where(F.col(BUCKET).isin(touched))
+        clicks.latest_counts(stored.unionByName(incoming)).select("*", bucket).write.mode("overwrite").parquet(merged)
+        fs.remove_own(spark, f"{merged}-incoming")
+    replaced = spark.read.parquet(merged).repartition(BUCKET)
+    replaced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(f"{path}/counts")
+    fs.remove_own(spark, merged)
 
 
 def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
@@ -207,17 +230,16 @@ def click_counts_upsert(spark: SparkSession, folder: str, arrivals: int | None =
     Redelivered records change nothing: their offsets are not newer.
     """
     run = run_folder(spark, "click_counts_upsert")
-    store = VersionedStore(spark, f"{run}/store", {"counts": CURRENT_COUNTS_SCHEMA})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_counts(store, batch, batch_id)
+        upsert_counts(run, batch, batch_id)
 
     def drain(log: DataFrame) -> None:
         run_available(log.writeStream.foreachBatch(merge), f"{run}/checkpoint")
 
     log, path = click_count_log(spark, folder), table_path(folder, CLICK_COUNT_LOG)
     stream_table(log, path, "record_id", arrivals, f"{run}/landing", drain)
-    return store.read("counts").select("user_id", "clicks", "msg_offset")
+    return stored_counts(spark, run).select("user_id", "clicks", "msg_offset")
 
 
 def click_count_app(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
@@ -249,3 +271,49 @@ def clicks_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, LOOKUP_REQUESTS, "request_id", "user_key", "requested_at")
     log = read_table(spark, folder, CLICK_COUNT_LOG, "user_key", "count_value", "kpart", "msg_offset", "produced_at")
     return clicks.counts_as_of(requests, log)
+
+
+def publish_visits(messages: DataFrame, changelog: str) -> DataStreamWriter:
+    """Keep each user's visits over a stream of click messages; changed visits go to a replay-safe changelog.
+
+    Start it in a session of ``build_session`` or within ``rocksdb_state``.
+    """
+    return visits.visit_changes(messages).writeStream.outputMode("update").foreachBatch(batch_folder_writer(changelog))
+
+
+def current_visits(spark: SparkSession, changelog: str) -> DataFrame:
+    """All visits as last published: ``user_id, started_at, ended_at, clicks``."""
+    changes = read_changelog(spark, changelog, VISIT_CHANGE_SCHEMA)
+    return latest_per_key(changes, ["user_id", "started_at"]).where("not removed").drop("removed", "batch_id")
+
+
+def clicks_stream_sessions(spark: SparkSession, folder: str, arrivals: int | None = STOP_ONCE) -> DataFrame:
+    """Group each user's clicks into visits while the stream runs; late clicks correct earlier visits."""
+    run = run_folder(spark, "clicks_stream_sessions")
+    changelog = f"{run}/changelog"
+
+    def drain(messages: DataFrame) -> None:
+        with rocksdb_state(spark):
+            run_available(publish_visits(messages, changelog), f"{run}/checkpoint")
+
+    columns = "record_id", "user_key", "msg_value", "produced_at"
+    messages, path = read_table(spark, folder, CLICK_MESSAGES, *columns), table_path(folder, CLICK_MESSAGES)
+    stream_table(messages, path, "record_id", arrivals, f"{run}/landing", drain)
+    return current_visits(spark, changelog)
+
+
+def click_counts_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recount all clicks and compare them with the published counts, to find missing, wrong and reset ones."""
+    return clicks.audit_counts(click_messages(spark, folder), click_count_log(spark, folder))
+
+
+def click_count_log_compact(spark: SparkSession, folder: str, keep_days: int = 7) -> DataFrame:
+    """Shrink the published count changelog to a snapshot and the records of its last days.
+
+    Both are stored apart, so that current counts come from the snapshot and a short tail.
+    """
+    run = run_folder(spark, "click_count_log_compact")
+    columns = "kpart", "msg_offset", "user_key", "count_value", "produced_at"
+    kept = clicks.compact_log(read_table(spark, folder, CLICK_COUNT_LOG, *columns), keep_days)
+    kept.write.partitionBy("in_snapshot").parquet(run)
+    return spark.read.schema(kept.schema).parquet(run)

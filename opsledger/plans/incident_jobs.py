@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 
 from opsledger.operators import incidents
 from opsledger.session import run_folder
-from opsledger.sources.files import preview, read_json_records
+from opsledger.sources.files import line_table, preview, read_json_records
 from opsledger.sources.tables import INCIDENT_LINES, incident_lines, table_path, written
 from opsledger.streaming.changelog import batch_folder_writer, latest_per_key, read_changelog
 from opsledger.streaming.replay import STOP_ONCE, stream_table
@@ -188,3 +188,19 @@ def incident_counts_merge(spark: SparkSession, folder: str, groups: int = MERGE_
     for g in range(groups):
         merge_incident_files(store, lines.where(group == g))
     return store.read("counts")
+
+
+def incidents_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records of the raw CSV exports at ``path``, with each one's file and line number.
+
+    ``file_name, line_no, Id, titre, description, service, date``. Only the first line of a
+    file is its header, in whatever pieces Spark reads the file. The lines are numbered and
+    stored once, so that the files are not read again for their headers.
+    """
+    lines = written(line_table(spark, path), f"{run_folder(spark, 'incidents_from_files')}/lines")
+    return incidents.type_incidents(incidents.named_fields(lines), "file_name", "line_no")
+
+
+def incident_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly incidents per department, against the average of the twelve months before."""
+    return incidents.monthly_trend(incidents.typed_incidents(incident_lines(spark, folder)))

@@ -14,12 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The columns of Spark's Kafka source that the jobs use.
+RECORD_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
 # Bits of ``record_id`` that hold the offset; the partition fills the rest.
 OFFSET_BITS = 48
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """A streaming Kafka frame over ``topic``, from its first record by default."""
+    """A streaming Kafka frame over ``topic`` (or several, by commas), from its first record by default."""
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)

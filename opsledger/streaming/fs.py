@@ -33,3 +33,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``, replacing any existing one."""
     fs, hadoop_path = _filesystem(spark, path)
     fs.create(hadoop_path, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)

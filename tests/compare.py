@@ -50,8 +50,10 @@ def duckdb_result(folder: str, sql: str) -> Expected:
 def _normal(value):
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
-    if isinstance(value, (datetime.date, datetime.datetime)):
-        return value.isoformat()[:10]
+    if isinstance(value, datetime.datetime):
+        return value.replace(tzinfo=None).isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
     return value

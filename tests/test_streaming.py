@@ -159,9 +159,9 @@ def test_upsert_merges_into_stored_counts(spark, small_folder, monkeypatch):
     bases = []
     merge = click_jobs.upsert_counts
 
-    def merged(store, batch, batch_id):
-        bases.append(store.read("counts", store.current_version(before=batch_id)).count())
-        merge(store, batch, batch_id)
+    def merged(path, batch, batch_id):
+        bases.append(click_jobs.stored_counts(spark, path).count())
+        merge(path, batch, batch_id)
 
     monkeypatch.setattr(click_jobs, "upsert_counts", merged)
     click_jobs.click_counts_upsert(spark, small_folder)
