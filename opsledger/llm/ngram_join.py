@@ -7,13 +7,15 @@ the remaining pairs; each pair left is compared exactly, once.
 
 Documents with equal sets are one class and are never paired with each other. A
 group of many near copies is joined by few links: each class is first compared
-with a random neighbour per shared n-gram, and only classes that are still apart
+with a random neighbour per shared n-gram, then with the most linked classes of
+other groups, as long as that joins groups. Only classes that are still apart
 after that are paired in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,13 @@ COUNTER_BITS = 20
 # Counts of a set's n-grams per range of hashes, for the spread filter.
 SPREAD_BITS = 5
 
+# An n-gram in so many rows more than usual is dealt to this many tasks, not to one.
+HOT_ROWS = 50_000
+HOT_PARTS = 256
+
+# Most linked classes per n-gram that the others are compared with at once.
+CENTRAL = 8
+
 
 def set_key(grams: np.ndarray) -> int:
     """A 64-bit identity of a set of hashes."""
@@ -87,29 +96,38 @@ def prefix_length(n: int | np.ndarray, percent: int):
     return n + percent * n // -100 + 1
 
 
-def _prefixes(size: int, percent: int, frequency: np.ndarray):
-    """The rarest n-grams of each set, once per set and task."""
+def frequency_ranks(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The place of each count among all distinct ones, and the first place of those that are hot."""
+    values, ranks = np.unique(counts, return_inverse=True)
+    return ranks.astype(np.uint32), int(np.searchsorted(values, 2 * counts.mean() + HOT_ROWS, "right"))
+
+
+def _prefixes(size: int, percent: int, frequency: np.ndarray, hot: int):
+    """The rarest n-grams of each set, once per set and task; ``part`` is 0 but for n-grams ranked ``hot`` or higher."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         shift, low = np.uint64(64 - COUNTER_BITS), np.uint64(COUNTER_BITS)
         for batch in batches:
-            found: list[tuple[int, int, np.ndarray]] = []
+            found: list[tuple[int, int, np.ndarray, np.ndarray]] = []
             for grams in shingle_sets(batch["text"], size):
                 if not len(grams) or (key := set_key(grams)) in seen:
                     continue
                 seen.add(key)
-                rank = (frequency[grams >> shift] << (np.uint64(64) - low)) | (grams >> low)
-                found.append((key, len(grams), grams[np.argsort(rank, kind="stable")[: prefix_length(len(grams), percent)]]))
+                ranks = frequency[grams >> shift].astype(np.uint64)
+                order = np.argsort((ranks << (np.uint64(64) - low)) | (grams >> low), kind="stable")
+                order = order[: prefix_length(len(grams), percent)]
+                found.append((key, len(grams), grams[order], np.where(ranks[order] >= hot, 1 + key % HOT_PARTS, 0)))
             if found:
-                lengths = np.array([len(grams) for _, _, grams in found])
+                lengths = np.array([len(grams) for _, _, grams, _ in found])
                 place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "gram": pa.array(np.concatenate([grams for _, _, grams in found]).view(np.int64)),
-                        "node": pa.array(np.repeat(np.array([key for key, _, _ in found], np.int64), lengths)),
-                        "n": pa.array(np.repeat(np.array([n for _, n, _ in found], np.int32), lengths)),
+                        "gram": pa.array(np.concatenate([grams for _, _, grams, _ in found]).view(np.int64)),
+                        "node": pa.array(np.repeat(np.array([key for key, _, _, _ in found], np.int64), lengths)),
+                        "n": pa.array(np.repeat(np.array([n for _, n, _, _ in found], np.int32), lengths)),
                         "pos": pa.array(place.astype(np.int32)),
+                        "part": pa.array(np.concatenate([parts for _, _, _, parts in found]).astype(np.int16)),
                     }
                 )
 
@@ -177,53 +195,67 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
     kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<int>, block int, counts binary"
     profile = stage(docs.mapInArrow(_profile(size), kinds), folder, "profile")
     counts = summed_counts(profile.where("block is not null"), 1 << COUNTER_BITS)
-    frequency = np.minimum(counts, (1 << COUNTER_BITS) - 1).astype(np.uint64)
     profile = profile.where("block is null").select("doc_id", "digest", "n_shingles", "node", "spread")
 
-    # N-grams that stand in the prefixes of two different sets.
-    by_gram = Window.partitionBy("gram")
+    # N-grams that stand in the prefixes of two different sets, and hot ones.
+    by_gram = Window.partitionBy("gram", "part")
     shared = stage(
-        texts.mapInArrow(_prefixes(size, percent, frequency), "gram long, node long, n int, pos int")
+        texts.mapInArrow(_prefixes(size, percent, *frequency_ranks(counts)), "gram long, node long, n int, pos int, part short")
         .select("*", F.min("node").over(by_gram).alias("low"), F.max("node").over(by_gram).alias("high"))
-        .where("low <> high")
+        .where("low <> high or part > 0")
         .drop("low", "high"),
         folder,
         "shared",
     )
     # Of these, the ones for which some pair passes the filters.
     carriers = profile.join(shared.select("node").distinct(), "node").groupBy("node")
-    carriers = stage(carriers.agg(F.min_by("spread", "doc_id").alias("spread"), F.min("doc_id").alias("carrier")), folder, "carriers")
+    carriers = stage(carriers.agg(F.any_value("spread").alias("spread"), F.min("doc_id").alias("carrier")), folder, "carriers")
     shared = shared.dropDuplicates(["gram", "node"]).join(carriers.select("node", "spread"), "node")
     shared = stage(shared, folder, "filtered")
     partner = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)
     shared = stage(shared.alias("x").join(shared.alias("y"), partner, "left_semi"), folder, "candidates")
 
-    carriers = stage(carriers.join(shared.select("node").distinct(), "node").select("carrier"), folder, "compared")
-    sets = stage(
-        texts.join(carriers, texts["doc_id"] == carriers["carrier"], "left_semi").mapInArrow(_sets(size), "node long, grams binary"),
-        folder,
-        "sets",
-    )
+    # One row's text gives a class's set; a class whose rows all lack an id is found among the rows without one.
+    carriers = stage(carriers.join(shared.select("node").distinct(), "node").select("carrier").distinct(), folder, "compared")
+    carried = texts.join(carriers, texts["doc_id"].eqNullSafe(carriers["carrier"]), "left_semi")
+    sets = stage(carried.mapInArrow(_sets(size), "node long, grams binary").dropDuplicates(["node"]), folder, "sets")
 
-    def compare(pairs: DataFrame, step: str) -> tuple[DataFrame, DataFrame]:
-        pairs = stage(pairs, folder, f"pairs-{step}")
+    def similar(pairs: DataFrame, step: str) -> DataFrame:
         left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left_grams"))
         right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right_grams"))
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams")
-        return pairs, stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
+        return stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
 
     # Each class against a random neighbour per shared n-gram.
-    order = Window.partitionBy("gram").orderBy(F.xxhash64("node", "gram"), "node")
-    near = shared.select(F.struct("node", "n", "pos", "spread").alias("x"), "gram", "node")
+    order = by_gram.orderBy(F.xxhash64("node", "gram"), "node")
+    near = shared.select(F.struct("node", "n", "pos", "spread").alias("x"), "gram", "node", "part")
     near = near.select("x", F.lag("x").over(order).alias("y")).where(F.col("y").isNotNull() & _may_link("x", "y", percent))
-    tested, found = compare(near.select(*_ordered("x.node", "y.node")).distinct(), "near")
-    labels = connected(found, f"{folder}/near-groups")
+    tested = stage(near.select(*_ordered("x.node", "y.node")).distinct(), folder, "pairs-near")
+    found = links = similar(tested, "near")
+    labels = connected(found, f"{folder}/groups-near")
+
+    def grouped() -> DataFrame:
+        named = shared.join(labels.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
+        return named.withColumn("top", F.coalesce("top", "node"))
+
+    # In a group of near copies, the most linked ones are close to nearly all others.
+    for step in count(1):
+        if found.isEmpty():
+            break
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+        named = stage(grouped(), folder, f"grouped-{step}")
+        first = Window.partitionBy("gram").orderBy(F.desc("links"), "node")
+        central = named.join(degrees, "node").withColumn("place", F.row_number().over(first)).where(F.col("place") <= CENTRAL)
+        apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.top") != F.col("y.top")) & _may_link("x", "y", percent)
+        pairs = named.alias("x").join(central.alias("y"), apart).select(*_ordered("x.node", "y.node")).distinct()
+        pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
+        tested, found = tested.unionByName(pairs), similar(pairs, str(step))
+        links, labels = links.unionByName(found), connected(labels.unionByName(found), f"{folder}/groups-{step}")
 
     # All pairs of groups that are still apart, each at the first n-gram that both prefixes hold.
-    named = shared.join(labels.select(F.col("a").alias("node"), F.col("b").alias("top")), "node", "left")
-    named = named.withColumn("top", F.coalesce("top", "node"))
-    named = named.withColumn("several", F.min("top").over(by_gram) != F.max("top").over(by_gram))
-    apart = stage(named.where("several").drop("several"), folder, "apart")
+    tops = grouped()
+    several = tops.groupBy("gram").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low <> high")
+    apart = stage(tops.join(several.select("gram"), "gram", "left_semi"), folder, "apart")
     prefixes = apart.groupBy("node").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "gram"))), lambda x: x["gram"]).alias("prefix"))
     apart = stage(apart.join(prefixes, "node"), folder, "apart-prefixes")
     left, right = apart.alias("x"), apart.alias("y")
@@ -236,8 +268,8 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
         & (F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.gram")),
     )
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    _, found = compare(rest.join(tested, ["a", "b"], "left_anti"), "rest")
-    labels = connected(labels.unionByName(found), f"{folder}/groups")
+    found = similar(stage(rest.join(tested, ["a", "b"], "left_anti"), folder, "pairs-rest"), "rest")
+    labels = connected(labels.unionByName(found), f"{folder}/groups-rest")
 
     tops = profile.join(labels.select(F.col("a").alias("node"), "b"), "node", "left")
     return stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
