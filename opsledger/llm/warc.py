@@ -21,11 +21,14 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+_UNSEEN = re.compile(r"<(!--|(?:script|style|noscript|template|svg)\b)", re.IGNORECASE)
+_UNSEEN_ENDS = {
+    name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template", "svg")
+} | {"!--": re.compile("-->")}
 _BLOCKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|title|head|body)\b[^>]*>", re.IGNORECASE)
 _TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-_LANGUAGE = re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.IGNORECASE)
+_TITLE, _TITLE_END = re.compile(r"<title[^>]*>", re.IGNORECASE), re.compile("</title", re.IGNORECASE)
+_ROOT, _LANGUAGE = re.compile(r"<html[^>]*", re.IGNORECASE), re.compile(r"\blang=[\"']?([\w-]+)", re.IGNORECASE)
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -100,9 +103,42 @@ def _codings(http: dict[str, str], name: str) -> list[str]:
     return [coding.strip().lower() for coding in reversed(http.get(name, "").split(","))]
 
 
+def _without_unseen(markup: str) -> str:
+    """``markup`` without comments, scripts and the like; one that is never closed stays."""
+    parts, place, unclosed, at = [], 0, set(), 0
+    while begin := _UNSEEN.search(markup, at):
+        name, at = begin[1].lower(), begin.end()
+        end = None if name in unclosed else _UNSEEN_ENDS[name].search(markup, at)
+        if end:
+            parts += [markup[place : begin.start()], " "]
+            place = at = end.end()
+        else:
+            unclosed.add(name)
+    return "".join(parts) + markup[place:]
+
+
+def _closed_part(markup: str) -> int:
+    """Where the last tag of ``markup`` can end; looking for tags beyond takes long and finds none."""
+    return markup.rfind(">") + 1
+
+
+def page_title(markup: str) -> str:
+    """The page's title on one line; empty if it has none."""
+    begin = _TITLE.search(markup, 0, _closed_part(markup))
+    end = begin and _TITLE_END.search(markup, begin.end())
+    return " ".join(html.unescape(markup[begin.end() : end.start()]).split()) if end else ""
+
+
+def page_language(markup: str) -> str:
+    """The language that the page's root element names; empty if it names none."""
+    return next((found[-1] for root in _ROOT.finditer(markup) if (found := _LANGUAGE.findall(root[0]))), "")
+
+
 def page_text(markup: str) -> str:
     """The visible text of an HTML page, one line per block."""
-    text = _TAGS.sub("", _BLOCKS.sub("\n", _UNSEEN.sub(" ", markup)))
+    text = _without_unseen(markup)
+    closed = _closed_part(text)
+    text = _TAGS.sub("", _BLOCKS.sub("\n", text[:closed])) + text[closed:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -144,14 +180,13 @@ def derive(record: bytes) -> Iterator[tuple]:
     except LookupError:
         markup = body.decode("utf-8", "replace")
     digest = source.get("WARC-Payload-Digest") or _digest(payload)
-    title, language = _TITLE.search(markup), _LANGUAGE.search(markup)
     fields = {
         "status": (http_head.split(b"\n")[0].decode("latin-1").split() + ["", ""])[1],
         "content-type": http.get("content-type", ""),
         "source-payload-digest": digest,
         "source-block-digest": source.get("WARC-Block-Digest") or _digest(content),
-        "title": " ".join(html.unescape(title[1]).split()) if title else "",
-        "language": language[1] if language else "",
+        "title": page_title(markup),
+        "language": page_language(markup),
     }
     described = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value)
     # All headers as they were sent, also those that repeat.
