@@ -8,7 +8,6 @@ farther from its centroid than nearly all training texts are is marked rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ FEATURE_BITS = 13
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS = 4
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 # Letters by byte: a-z and all bytes of longer characters. Everything else is a gap.
 _LETTERS = LOWER.copy()
@@ -139,7 +137,7 @@ def _predict(model: Centroids):
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 cosines = _vectors(part["text"], model.weights) @ model.vectors.T
-                lettered = np.array([bool(_LETTER.search(text.as_py() or "")) for text in part["text"]])
+                lettered = np.array([any(map(str.isalpha, text.as_py() or "")) for text in part["text"]])
                 if len(model.languages):
                     nearest = np.argmax(cosines, axis=1)
                     best = np.clip(cosines[np.arange(len(nearest)), nearest], 0, 1) * lettered
