@@ -9,6 +9,7 @@ set against the text's length.
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +35,15 @@ EXCEPTIONS = (
     "trash can", "trash collection", "trash pickup", "worthless stock",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and digits and signs written for letters.
-LOOK_ALIKES = dict(zip("аеіјорсухѕԁһӏνοαιρτυκ", "aeijopcyxsdhlvoaiptuk"))
-LOOK_ALIKES |= {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# Cyrillic and Greek letters that look like Latin ones, small and capital, and digits written for letters.
+LOOK_ALIKES = dict(zip("аеіјорсухѕԁһӏνοαιρτυκвкмнт", "aeijopcyxsdhlvoaiptukbkmht"))
+LOOK_ALIKES |= dict(zip("АВЕЅІЈКМНОРСТУХ", "abesijkmhopctyx")) | dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx"))
+LOOK_ALIKES |= {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+# Characters that take no room: soft hyphen, zero-width space, joiners and marks of direction.
+LOOK_ALIKES |= dict.fromkeys("\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff", "")
 _FOLD = str.maketrans(LOOK_ALIKES)
+# Signs written for letters, where a letter follows.
+_SIGNS, _SIGN_LETTERS = re.compile(r"[!@$]+(?=[^\W\d_])"), str.maketrans("!@$", "ias")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 # Labelled rows of each class that the lexicon is learned from, at most.
@@ -45,9 +51,18 @@ ROWS_PER_CLASS = 4000
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 
 
+def _letters_for_signs(signs: re.Match) -> str:
+    # An exclamation mark is a letter only if it stands alone inside a word.
+    inside = signs.start() > 0 and signs.string[signs.start() - 1].isalnum()
+    shouted = "!" in signs[0] and not (inside and "!!" not in signs[0])
+    return signs[0] if shouted else signs[0].translate(_SIGN_LETTERS)
+
+
 def fold(text: str) -> str:
-    """Lower-case ``text`` and put Latin letters for look-alikes, digits and signs."""
-    return text.lower().translate(_FOLD)
+    """Lower-case ``text`` and put Latin letters for look-alikes, digits, and signs inside words."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", text)
+    return _SIGNS.sub(_letters_for_signs, text).translate(_FOLD).lower()
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +204,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The rows of ``docs`` whose text is not toxic, with all their columns."""
+    """The rows of ``docs`` whose text is not toxic, with all their columns; empty and NULL texts stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(lexicon)
