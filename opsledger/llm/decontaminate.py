@@ -28,8 +28,11 @@ UNITS = (
     "minutes", "ml", "mm", "mph", "pounds", "seconds", "years",
 )
 
-# Bits of the filter of benchmark windows that every task holds; fixed, whatever the benchmark's size.
-FILTER_BITS = 22
+# Items of so few words stand in many texts by chance, so they only match texts that consist of them.
+WHOLE_TEXT_WORDS = 2
+
+# The filter of benchmark windows that every task holds has 16 to 32 bits a window, between these powers of two.
+FEWEST_FILTER_BITS, MOST_FILTER_BITS = 16, 27
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[byte for byte in range(128) if not chr(byte).isalnum()]] = True
@@ -106,7 +109,8 @@ def text_windows(
     placeholders is given only with all its words as they are.
 
     A text shorter than a window is one run of all its words. With ``wanted``, every text
-    gives its runs of each of ``sizes`` words whose hash passes that filter.
+    gives its runs of each of ``sizes`` words whose hash passes that filter; runs of at most
+    WHOLE_TEXT_WORDS words only if they are all of the text.
     """
     for first, bounds, words, shapes in templates(texts):
         lengths = np.diff(bounds)
@@ -117,6 +121,8 @@ def text_windows(
             inside = owners[: len(owners) - size + 1] == owners[size - 1 :]
             if wanted is None:
                 inside &= np.minimum(lengths, WINDOW)[owners[size - 1 :]] == size
+            elif size <= WHOLE_TEXT_WORDS:
+                inside &= lengths[owners[size - 1 :]] == size
             named, plain = gram_hashes(shapes, size), np.where(shapes == _NAME, words, shapes)
             nameable, replaceable = ~_mostly_replaced(shapes, size), ~_mostly_replaced(plain, size)
             unnamed = np.where(replaceable, gram_hashes(plain, size), gram_hashes(words, size))
@@ -124,7 +130,7 @@ def text_windows(
             seen = set()
             for kind, grams, chosen in kinds:
                 if wanted is not None:
-                    one, other = _filter_places(grams)
+                    one, other = filter_places(grams, len(wanted))
                     chosen = chosen & wanted[one] & wanted[other]
                 for place in np.flatnonzero(chosen).tolist():
                     owner, gram, values = int(owners[place]), int(grams[place].astype(np.int64)), []
@@ -138,12 +144,14 @@ def text_windows(
                     yield first + owner, gram, place - int(bounds[owner]), values, bool(nameable[place]), size
 
 
-def _filter_places(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return grams >> np.uint64(64 - FILTER_BITS), grams & np.uint64((1 << FILTER_BITS) - 1)
+def filter_places(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of each hash in a filter of ``size`` bits, a power of two."""
+    return grams >> np.uint64(65 - size.bit_length()), grams & np.uint64(size - 1)
 
 
-def _windows(key: str, wanted: np.ndarray | None = None, sizes: Sequence[int] = ()):
+def _windows(key: str, bits: np.ndarray | None = None, sizes: Sequence[int] = ()):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = None if bits is None else np.unpackbits(bits, bitorder="little").view(bool)
         for batch in batches:
             rows = list(text_windows(batch["text"], wanted, sizes))
             if rows:
@@ -155,11 +163,17 @@ def _windows(key: str, wanted: np.ndarray | None = None, sizes: Sequence[int] =
     return run
 
 
-def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams = batch["gram"].to_numpy(zero_copy_only=False).view(np.uint64)
-        places = np.unique(np.concatenate(_filter_places(grams))).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int64())})
+def window_filter(items: DataFrame) -> np.ndarray:
+    """The filter of all ``gram`` of ``items``, packed to bytes; its size follows from their number."""
+    power = min(MOST_FILTER_BITS, max(FEWEST_FILTER_BITS, items.count().bit_length() + 4))
+    gram = F.col("gram")
+    places = F.array(F.shiftrightunsigned(gram, 64 - power), gram.bitwiseAND((1 << power) - 1))
+    places = items.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    # One row for each 64 bits of the filter, whatever the number of windows.
+    rows = places.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
+    words = np.zeros(1 << (power - 6), "<i8")
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return words.view(np.uint8)
 
 
 def _matches(texts: DataFrame, key: str, benchmark: DataFrame, folder: str, minimum: float) -> DataFrame:
@@ -169,11 +183,9 @@ def _matches(texts: DataFrame, key: str, benchmark: DataFrame, folder: str, mini
     sizes = items.groupBy("item_id").agg(
         F.count_distinct("pos").alias("windows"), F.count_distinct(F.when(F.col("nameable"), F.col("pos"))).alias("nameable_windows")
     )
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    wanted[[row[0] for row in items.select("gram").mapInArrow(_passing, "place long").distinct().collect()]] = True
     # At most WINDOW rows.
     lengths = sorted(row[0] for row in items.select("size").distinct().collect())
-    found = texts.mapInArrow(_windows(key, wanted, lengths), f"{key} {texts.schema[key].dataType.simpleString()}, {WINDOWS}").drop("nameable", "size")
+    found = texts.mapInArrow(_windows(key, window_filter(items), lengths), f"{key} {texts.schema[key].dataType.simpleString()}, {WINDOWS}").drop("nameable", "size")
     found = stage(found, folder, "windows")
 
     asked = items.select("item_id", "gram", F.col("pos").alias("item_pos"), F.col("slots").alias("item_slots"), "nameable")
@@ -206,7 +218,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
     units, whichever is larger. ``changed`` is true if some stand there only with other
     numbers, names or units. Letter case plays no part. Windows that are mostly numbers
     and units, and items shorter than a window, are found too: the former only with equal
-    values, the latter as a whole. Empty and NULL texts match nothing. Rows that repeat an
+    values, the latter as a whole. Items of one or two words are found only in texts that
+    consist of them. Empty and NULL texts match nothing. Rows that repeat an
     id count as one text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -214,7 +227,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, folder: str, minimu
 
 
 def drop_benchmark_documents(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns; empty and NULL texts stay."""
     texts = docs.select(text_digest(docs["text"]).alias("digest"), "text")
     found = _matches(texts, "digest", benchmark, folder, MINIMUM_COVERAGE).select(F.col("digest").alias("leaked_digest")).distinct()
     found = stage(found, folder, "leaked")
