@@ -22,7 +22,8 @@ FEATURE_BITS = 16
 TARGET_ROWS = 4000
 
 # A document's ratio is that of this many of its n-grams, so that length does not decide.
-EFFECTIVE_GRAMS = 1000
+# More of them make the sample a plain choice of the highest ratios, fewer a random one.
+EFFECTIVE_GRAMS = 20
 
 
 def hashed_grams(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -80,18 +81,21 @@ def kth_largest(keys: DataFrame, k: int, enough: int = 10_000) -> float:
             k -= rows
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, folder: str, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, target: DataFrame, share: float, folder: str, seed: int = 0, effective_grams: float = EFFECTIVE_GRAMS
+) -> DataFrame:
     """Sample a ``share`` of ``docs`` that resembles ``target``: ``doc_id, log_ratio, key, selected``.
 
     Every row of ``docs`` is returned. ``log_ratio`` is the mean over the text's n-grams;
-    it is 0 for NULL and for texts shorter than an n-gram. The same seed gives the same
-    sample. Rows that tie with the last selected key are selected too.
+    it is 0 for NULL and for texts shorter than an n-gram. ``effective_grams`` weighs it
+    against chance. The same seed gives the same sample. Rows that tie with the last
+    selected key are selected too.
     """
     ratios = log_likelihoods(target) - log_likelihoods(docs)
     scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_ratios(ratios), "doc_id long, log_ratio double")
     # The upper 52 bits of a hash as a number strictly between 0 and 1.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    scored = scored.withColumn("key", F.col("log_ratio") * EFFECTIVE_GRAMS - F.log(-F.log(uniform)))
+    scored = scored.withColumn("key", F.col("log_ratio") * float(effective_grams) - F.log(-F.log(uniform)))
     scored = stage(scored, folder, "keys")
     k = round(share * scored.count())
     selected = F.col("key") >= kth_largest(scored, k) if k else F.lit(False)
