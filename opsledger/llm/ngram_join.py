@@ -24,15 +24,17 @@ from pyspark.sql import functions as F
 
 from opsledger.llm.components import connected
 from opsledger.llm.exact_dedup import text_digest
-from opsledger.llm.staging import COUNT_BLOCK, count_blocks, stage, summed_counts
+from opsledger.llm.staging import count_blocks, drop_staged, stage, summed_counts
 from opsledger.llm.words import mix, shingle_sets
 
 # Number of counters, as a power of two, that n-gram frequencies are kept in. N-grams
 # that share a counter share its frequency, which changes only how rare they are taken for.
 COUNTER_BITS = 20
 
-# Counts of a set's n-grams per range of hashes, for the spread filter.
+# Counts of a set's n-grams per range of hashes, for the spread filter. Cut off at the
+# most that a byte holds, which can only make two sets seem closer.
 SPREAD_BITS = 5
+MOST_SPREAD = 127
 
 # An n-gram in so many rows more than usual is dealt to this many tasks, not to one.
 HOT_ROWS = 50_000
@@ -63,7 +65,7 @@ def _profile(size: int):
                     pa.array(digests or free, pa.binary()),
                     pa.array(sizes or free, pa.int64()),
                     pa.array(keys or free, pa.int64()),
-                    pa.array(spreads or free, pa.list_(pa.int32())),
+                    pa.array(spreads or free, pa.list_(pa.int8())),
                     pa.array(list(blocks) or [None] * len(ids), pa.int32()),
                     pa.array(list(values) or [None] * len(ids), pa.binary()),
                 ],
@@ -75,7 +77,8 @@ def _profile(size: int):
             for grams in shingle_sets(batch["text"], size):
                 sizes.append(len(grams))
                 keys.append(set_key(grams) if len(grams) else None)
-                spreads.append(np.bincount(grams >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS))
+                spread = np.bincount(grams >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS)
+                spreads.append(np.minimum(spread, MOST_SPREAD).astype(np.int8))
                 gathered.append(grams)
                 waiting += len(grams)
                 if waiting > 1 << 20:
@@ -175,7 +178,7 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     # A pair passes at its first common n-gram, after which only the rest of each set can be shared.
     rest = F.least(of(left, "n") - of(left, "pos"), of(right, "n") - of(right, "pos"))
     apart = sum(
-        F.abs(F.col(f"{left}.spread")[place] - F.col(f"{right}.spread")[place]) for place in range(1 << SPREAD_BITS)
+        F.abs(F.col(f"{left}.spread")[place].cast("int") - F.col(f"{right}.spread")[place]) for place in range(1 << SPREAD_BITS)
     )
     return (
         (100 * F.least(of(left, "n"), of(right, "n")) >= percent * F.greatest(of(left, "n"), of(right, "n")))
@@ -191,8 +194,8 @@ def _ordered(left: str, right: str) -> list[Column]:
 
 def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     """For every row of ``doc_id, text, digest``: ``doc_id, digest, n_shingles, top``; linked rows have the same ``top``."""
-    texts = docs.select("doc_id", "text")
-    kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<int>, block int, counts binary"
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<tinyint>, block int, counts binary"
     profile = stage(docs.mapInArrow(_profile(size), kinds), folder, "profile")
     counts = summed_counts(profile.where("block is not null"), 1 << COUNTER_BITS)
     profile = profile.where("block is null").select("doc_id", "digest", "n_shingles", "node", "spread")
@@ -212,17 +215,25 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
     carriers = stage(carriers.agg(F.any_value("spread").alias("spread"), F.min("doc_id").alias("carrier")), folder, "carriers")
     shared = shared.dropDuplicates(["gram", "node"]).join(carriers.select("node", "spread"), "node")
     shared = stage(shared, folder, "filtered")
+    drop_staged(spark, folder, "shared")
     partner = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)
     shared = stage(shared.alias("x").join(shared.alias("y"), partner, "left_semi"), folder, "candidates")
+    drop_staged(spark, folder, "filtered")
 
     # One row's text gives a class's set; a class whose rows all lack an id is found among the rows without one.
     carriers = stage(carriers.join(shared.select("node").distinct(), "node").select("carrier").distinct(), folder, "compared")
     carried = texts.join(carriers, texts["doc_id"].eqNullSafe(carriers["carrier"]), "left_semi")
-    sets = stage(carried.mapInArrow(_sets(size), "node long, grams binary").dropDuplicates(["node"]), folder, "sets")
+    sets = stage(carried.mapInArrow(_sets(size), "node long, grams binary"), folder, "sets")
+    if not sets.groupBy("node").count().where("count > 1").isEmpty():
+        # Rows that repeat an id, or lack one, bring the same set several times.
+        sets = stage(sets.dropDuplicates(["node"]), folder, "distinct-sets")
 
     def similar(pairs: DataFrame, step: str) -> DataFrame:
-        left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left_grams"))
-        right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right_grams"))
+        # Few classes are compared after the first pass; only their sets are moved.
+        left = sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+        right = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
+        left = left.select(F.col("node").alias("a"), F.col("grams").alias("left_grams"))
+        right = right.select(F.col("node").alias("b"), F.col("grams").alias("right_grams"))
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams")
         return stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
 
@@ -249,30 +260,25 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
         apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.top") != F.col("y.top")) & _may_link("x", "y", percent)
         pairs = named.alias("x").join(central.alias("y"), apart).select(*_ordered("x.node", "y.node")).distinct()
         pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
+        drop_staged(spark, folder, f"grouped-{step}")
         tested, found = tested.unionByName(pairs), similar(pairs, str(step))
         links, labels = links.unionByName(found), connected(labels.unionByName(found), f"{folder}/groups-{step}")
 
-    # All pairs of groups that are still apart, each at the first n-gram that both prefixes hold.
+    # All pairs of groups that are still apart.
     tops = grouped()
     several = tops.groupBy("gram").agg(F.min("top").alias("low"), F.max("top").alias("high")).where("low <> high")
-    apart = stage(tops.join(several.select("gram"), "gram", "left_semi"), folder, "apart")
-    prefixes = apart.groupBy("node").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "gram"))), lambda x: x["gram"]).alias("prefix"))
-    apart = stage(apart.join(prefixes, "node"), folder, "apart-prefixes")
-    left, right = apart.alias("x"), apart.alias("y")
-    rest = left.join(
-        right,
-        (F.col("x.gram") == F.col("y.gram"))
-        & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.top") != F.col("y.top"))
-        & _may_link("x", "y", percent)
-        & (F.array_intersect("x.prefix", "y.prefix")[0] == F.col("x.gram")),
-    )
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    named = stage(tops.join(several.select("gram"), "gram", "left_semi"), folder, "apart")
+    drop_staged(spark, folder, "candidates")
+    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.top") != F.col("y.top"))
+    rest = named.alias("x").join(named.alias("y"), apart & _may_link("x", "y", percent))
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     found = similar(stage(rest.join(tested, ["a", "b"], "left_anti"), folder, "pairs-rest"), "rest")
     labels = connected(labels.unionByName(found), f"{folder}/groups-rest")
 
     tops = profile.join(labels.select(F.col("a").alias("node"), "b"), "node", "left")
-    return stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
+    tops = stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
+    drop_staged(spark, folder, "profile", "carriers", "compared", "sets", "distinct-sets", "apart")
+    return tops
 
 
 def similar_groups(docs: DataFrame, folder: str, size: int = 5, percent: int = 80) -> DataFrame:

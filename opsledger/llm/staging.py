@@ -10,9 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.streaming.fs import remove_own
+
 COUNT_BLOCK = 1 << 14
 
 
@@ -23,6 +25,12 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_staged(spark: SparkSession, folder: str, *names: str) -> None:
+    """Delete tables that ``stage`` wrote in this run, once everything that reads them is written."""
+    for name in names:
+        remove_own(spark, f"{folder}/{name}")
+
+
 def count_blocks(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Cut one task's array of counts into numbered blocks of bytes."""
     for block in range(0, len(counts), COUNT_BLOCK):
