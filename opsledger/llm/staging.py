@@ -6,6 +6,7 @@ table again instead of recomputing everything before it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,20 +32,29 @@ def drop_staged(spark: SparkSession, folder: str, *names: str) -> None:
         remove_own(spark, f"{folder}/{name}")
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    # Most counts are small, so a block shrinks to a fraction before it is written and shuffled.
+    return zlib.compress(counts.astype("<i8").tobytes(), 1)
+
+
+def _unpack(block: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(block), "<i8")
+
+
 def count_blocks(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Cut one task's array of counts into numbered blocks of bytes."""
+    """Cut one task's array of counts into numbered, compressed blocks."""
     for block in range(0, len(counts), COUNT_BLOCK):
-        yield block // COUNT_BLOCK, counts[block : block + COUNT_BLOCK].astype("<i8").tobytes()
+        yield block // COUNT_BLOCK, _pack(counts[block : block + COUNT_BLOCK])
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, block = np.zeros(COUNT_BLOCK, np.int64), None
     for batch in batches:
         for block, values in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-            values = np.frombuffer(values, "<i8")
+            values = _unpack(values)
             total[: len(values)] += values
     if block is not None:
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [_pack(total)]})
 
 
 def summed_counts(blocks: DataFrame, size: int) -> np.ndarray:
@@ -59,6 +69,6 @@ def summed_counts(blocks: DataFrame, size: int) -> np.ndarray:
     total = np.zeros(size, np.int64)
     for row in added.collect():
         first = row["block"] * COUNT_BLOCK
-        values = np.frombuffer(row["counts"], "<i8")[: size - first]
+        values = _unpack(row["counts"])[: size - first]
         total[first : first + len(values)] = values
     return total
