@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,9 @@ COUNTER_BITS = 20
 SPREAD_BITS = 5
 MOST_SPREAD = 127
 
+# The same counts in finer ranges of so many n-grams or more, which tell long texts apart too.
+DETAIL_GRAMS = 8
+
 # An n-gram in so many rows more than usual is dealt to this many tasks, not to one.
 HOT_ROWS = 50_000
 HOT_PARTS = 256
@@ -50,6 +54,21 @@ def set_key(grams: np.ndarray) -> int:
     return int(mix(mix(mix(total[:1]) + total[1:2]) + total[2:])[0].astype(np.int64))
 
 
+def detailed_spread(grams: np.ndarray) -> bytes:
+    """Counts of the n-grams per range of hashes; a power of two of ranges, in proportion to the set."""
+    bits = (len(grams) // (2 * DETAIL_GRAMS)).bit_length()
+    # In two steps, as no range may be a shift by 64.
+    ranges = (grams >> np.uint64(1)) >> np.uint64(63 - bits)
+    return np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """The least number of n-grams that stand in only one of two sets with these detailed spreads."""
+    ranges = min(len(left), len(right))
+    left, right = (np.frombuffer(side, np.uint8).reshape(ranges, -1).sum(axis=1, dtype=np.int64) for side in (left, right))
+    return int(np.abs(left - right).sum())
+
+
 def _profile(size: int):
     """Per document its set's size and key; per task the frequencies of n-grams."""
 
@@ -57,7 +76,7 @@ def _profile(size: int):
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         shift = np.uint64(64 - COUNTER_BITS)
 
-        def rows(ids, digests, sizes, keys, spreads, blocks=(), values=()):
+        def rows(ids, digests, sizes, keys, spreads, details, blocks=(), values=()):
             free = [None] * len(blocks)
             return pa.RecordBatch.from_arrays(
                 [
@@ -66,19 +85,22 @@ def _profile(size: int):
                     pa.array(sizes or free, pa.int64()),
                     pa.array(keys or free, pa.int64()),
                     pa.array(spreads or free, pa.list_(pa.int8())),
+                    pa.array(details or free, pa.binary()),
                     pa.array(list(blocks) or [None] * len(ids), pa.int32()),
                     pa.array(list(values) or [None] * len(ids), pa.binary()),
                 ],
-                ["doc_id", "digest", "n_shingles", "node", "spread", "block", "counts"],
+                ["doc_id", "digest", "n_shingles", "node", "spread", "detail", "block", "counts"],
             )
 
         for batch in batches:
-            ids, sizes, keys, spreads, gathered, waiting = batch["doc_id"].to_pylist(), [], [], [], [], 0
+            ids, sizes, keys, spreads, details = batch["doc_id"].to_pylist(), [], [], [], []
+            gathered, waiting = [], 0
             for grams in shingle_sets(batch["text"], size):
                 sizes.append(len(grams))
                 keys.append(set_key(grams) if len(grams) else None)
                 spread = np.bincount(grams >> np.uint64(64 - SPREAD_BITS), minlength=1 << SPREAD_BITS)
                 spreads.append(np.minimum(spread, MOST_SPREAD).astype(np.int8))
+                details.append(detailed_spread(grams))
                 gathered.append(grams)
                 waiting += len(grams)
                 if waiting > 1 << 20:
@@ -87,9 +109,9 @@ def _profile(size: int):
             if gathered:
                 counts += np.bincount(np.concatenate(gathered) >> shift, minlength=len(counts))
             if ids:
-                yield rows(ids, batch["digest"].to_pylist(), sizes, keys, spreads)
+                yield rows(ids, batch["digest"].to_pylist(), sizes, keys, spreads, details)
         numbers, values = zip(*count_blocks(counts))
-        yield rows([], [], [], [], [], numbers, values)
+        yield rows([], [], [], [], [], [], numbers, values)
 
     return run
 
@@ -151,6 +173,21 @@ def _sets(size: int):
     return run
 
 
+def _close(percent: int):
+    """Keep the pairs whose detailed spreads allow them to be similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = pa.compute.add(batch["left_n"], batch["right_n"]).to_pylist()
+            details = zip(totals, batch["left_detail"].to_pylist(), batch["right_detail"].to_pylist())
+            close = [
+                (100 + percent) * (total - least_difference(left, right)) >= 2 * percent * total for total, left, right in details
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return run
+
+
 def _similar(percent: int):
     """Keep the pairs whose sets are similar enough."""
 
@@ -187,6 +224,18 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     )
 
 
+def _with_partner(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each set's n-grams once, of those that also stand in the prefix of another set of similar size; and hot ones."""
+    by_size = Window.partitionBy("gram", "part").orderBy("n", "node")
+    once = prefixes.withColumn("before", F.lag("node").over(by_size)).where("before is null or before <> node").drop("before")
+    n, smaller, larger = F.col("n").cast("long"), F.col("smaller").cast("long"), F.col("larger").cast("long")
+    # The next sets in order of size are the closest ones; if neither is close enough, none is.
+    below = 100 * smaller >= percent * n
+    above = (100 * n >= percent * larger) & ((100 + percent) * (n - F.col("pos")) >= percent * (n + larger))
+    beside = once.select("*", F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"))
+    return beside.where((F.col("part") > 0) | below | above).drop("smaller", "larger")
+
+
 def _ordered(left: str, right: str) -> list[Column]:
     left, right = F.col(left), F.col(right)
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
@@ -195,50 +244,60 @@ def _ordered(left: str, right: str) -> list[Column]:
 def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
     """For every row of ``doc_id, text, digest``: ``doc_id, digest, n_shingles, top``; linked rows have the same ``top``."""
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-    kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<tinyint>, block int, counts binary"
+    kinds = "doc_id long, digest binary, n_shingles long, node long, spread array<tinyint>, detail binary, block int, counts binary"
     profile = stage(docs.mapInArrow(_profile(size), kinds), folder, "profile")
     counts = summed_counts(profile.where("block is not null"), 1 << COUNTER_BITS)
-    profile = profile.where("block is null").select("doc_id", "digest", "n_shingles", "node", "spread")
-
-    # N-grams that stand in the prefixes of two different sets, and hot ones.
-    by_gram = Window.partitionBy("gram", "part")
-    shared = stage(
-        texts.mapInArrow(_prefixes(size, percent, *frequency_ranks(counts)), "gram long, node long, n int, pos int, part short")
-        .select("*", F.min("node").over(by_gram).alias("low"), F.max("node").over(by_gram).alias("high"))
-        .where("low <> high or part > 0")
-        .drop("low", "high"),
-        folder,
-        "shared",
-    )
+    profile = profile.where("block is null").select("doc_id", "digest", "n_shingles", "node", "spread", "detail")
+
+    columns = "gram long, node long, n int, pos int, part short"
+    prefixes = texts.mapInArrow(_prefixes(size, percent, *frequency_ranks(counts)), columns)
+    shared = stage(_with_partner(prefixes, percent), folder, "shared")
     # Of these, the ones for which some pair passes the filters.
     carriers = profile.join(shared.select("node").distinct(), "node").groupBy("node")
-    carriers = stage(carriers.agg(F.any_value("spread").alias("spread"), F.min("doc_id").alias("carrier")), folder, "carriers")
-    shared = shared.dropDuplicates(["gram", "node"]).join(carriers.select("node", "spread"), "node")
+    set_columns = [F.any_value(name).alias(name) for name in ("n_shingles", "spread", "detail")]
+    carriers = stage(carriers.agg(*set_columns, F.min("doc_id").alias("carrier")), folder, "carriers")
+    shared = shared.join(carriers.select("node", "spread"), "node")
     shared = stage(shared, folder, "filtered")
     drop_staged(spark, folder, "shared")
-    partner = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)
+    # An n-gram is hot in all its rows or in none. With that column both sides are the same rows, which are shuffled once.
+    partner = (F.col("x.gram") == F.col("y.gram")) & ((F.col("x.part") > 0) == (F.col("y.part") > 0))
+    partner &= (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)
     shared = stage(shared.alias("x").join(shared.alias("y"), partner, "left_semi"), folder, "candidates")
     drop_staged(spark, folder, "filtered")
 
-    # One row's text gives a class's set; a class whose rows all lack an id is found among the rows without one.
-    carriers = stage(carriers.join(shared.select("node").distinct(), "node").select("carrier").distinct(), folder, "compared")
-    carried = texts.join(carriers, texts["doc_id"].eqNullSafe(carriers["carrier"]), "left_semi")
-    sets = stage(carried.mapInArrow(_sets(size), "node long, grams binary"), folder, "sets")
-    if not sets.groupBy("node").count().where("count > 1").isEmpty():
+    compared = carriers.join(shared.select("node").distinct(), "node").select("node", "carrier", "n_shingles", "detail")
+    compared = stage(compared, folder, "compared")
+    drop_staged(spark, folder, "carriers")
+
+    def sets_of(pairs: DataFrame, step: str) -> DataFrame:
+        # One row's text gives a class's set; a class whose rows all lack an id is found among the rows without one.
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        carriers = stage(compared.join(nodes, "node", "left_semi").select("carrier").distinct(), folder, f"carriers-{step}")
+        carried = texts.join(carriers, texts["doc_id"].eqNullSafe(carriers["carrier"]), "left_semi")
+        sets = stage(carried.mapInArrow(_sets(size), "node long, grams binary"), folder, f"sets-{step}")
+        if sets.groupBy("node").count().where("count > 1").isEmpty():
+            return sets
         # Rows that repeat an id, or lack one, bring the same set several times.
-        sets = stage(sets.dropDuplicates(["node"]), folder, "distinct-sets")
+        return stage(sets.dropDuplicates(["node"]), folder, f"distinct-sets-{step}")
 
     def similar(pairs: DataFrame, step: str) -> DataFrame:
-        # Few classes are compared after the first pass; only their sets are moved.
+        # Most pairs are told apart by their spreads; only the sets of the others are moved.
+        for end, side in (("a", "left"), ("b", "right")):
+            known = compared.select(F.col("node").alias(end), F.col("n_shingles").alias(f"{side}_n"), F.col("detail").alias(f"{side}_detail"))
+            pairs = pairs.join(known, end)
+        pairs = stage(pairs.mapInArrow(_close(percent), "a long, b long"), folder, f"close-{step}")
+        sets = sets_of(pairs, step)
         left = sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
         right = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
         left = left.select(F.col("node").alias("a"), F.col("grams").alias("left_grams"))
         right = right.select(F.col("node").alias("b"), F.col("grams").alias("right_grams"))
         found = pairs.join(left, "a").join(right, "b").select("a", "b", "left_grams", "right_grams")
-        return stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
+        found = stage(found.mapInArrow(_similar(percent), "a long, b long"), folder, f"links-{step}")
+        drop_staged(spark, folder, f"sets-{step}", f"distinct-sets-{step}")
+        return found
 
     # Each class against a random neighbour per shared n-gram.
-    order = by_gram.orderBy(F.xxhash64("node", "gram"), "node")
+    order = Window.partitionBy("gram", "part").orderBy(F.xxhash64("node", "gram"), "node")
     near = shared.select(F.struct("node", "n", "pos", "spread").alias("x"), "gram", "node", "part")
     near = near.select("x", F.lag("x").over(order).alias("y")).where(F.col("y").isNotNull() & _may_link("x", "y", percent))
     tested = stage(near.select(*_ordered("x.node", "y.node")).distinct(), folder, "pairs-near")
@@ -277,7 +336,7 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
 
     tops = profile.join(labels.select(F.col("a").alias("node"), "b"), "node", "left")
     tops = stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
-    drop_staged(spark, folder, "profile", "carriers", "compared", "sets", "distinct-sets", "apart")
+    drop_staged(spark, folder, "profile", "compared", "apart")
     return tops
 
 

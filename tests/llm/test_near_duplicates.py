@@ -1,7 +1,10 @@
 """Groups of near copies: how much is compared, and rows without an id. All texts are made up."""
 
+import itertools
 import random
 
+import numpy as np
+
 from opsledger.llm import ngram_join
 from opsledger.session import run_folder
 
@@ -44,3 +47,41 @@ def test_rows_without_an_id_link_to_near_copies(spark):
 def test_rows_that_all_lack_an_id_are_grouped(spark):
     docs = spark.createDataFrame([(None, text) for text in near_copies(4, changed=1)], "doc_id long, text string")
     assert ngram_join.keep_one_of_each_group(docs, run_folder(spark, "no-id-test")).count() == 1
+
+
+def test_long_texts_with_a_common_part_are_told_apart_without_their_sets(spark):
+    rng = random.Random(5)
+    parts = {pair: " ".join(str(rng.random()) for _ in range(1000)) for pair in itertools.combinations(range(6), 2)}
+    rows = [(text, " ".join(part for pair, part in parts.items() if text in pair)) for text in range(6)]
+    rows.append((6, rows[0][1] + " end"))
+    folder = run_folder(spark, "long-texts-test")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.similar_groups(docs, folder, size=3, percent=90).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 0}
+    pairs = spark.read.option("recursiveFileLookup", "true").schema("a long, b long")
+    assert pairs.parquet(f"{folder}/pairs-*").distinct().count() > 1
+    assert pairs.parquet(f"{folder}/close-*").distinct().count() == 1
+
+
+def test_detailed_spreads_never_exceed_the_difference_of_two_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 7, 40, 900, 20_000):
+        for share in (0.0, 0.1, 0.5, 1.0):
+            left = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            right = np.union1d(left[rng.random(len(left)) >= share], rng.integers(0, 2**64, int(size * share * 2), np.uint64))
+            least = ngram_join.least_difference(ngram_join.detailed_spread(left), ngram_join.detailed_spread(right))
+            assert least <= len(np.setxor1d(left, right))
+            assert share or least == 0
+
+
+def test_ngrams_are_moved_only_for_a_partner_of_similar_size(spark):
+    rows = [
+        (1, 10, 100, 0, 0), (1, 11, 112, 0, 0),  # too different in size at nine tenths
+        (2, 10, 100, 0, 0), (2, 12, 111, 0, 0), (2, 12, 111, 0, 0), (2, 13, 300, 0, 0),  # the first two, each once
+        (3, 10, 100, 9, 0), (3, 12, 111, 0, 0),  # so late that the rest of the smaller set is too little
+        (4, 10, 100, 0, 0), (4, 10, 100, 0, 0),  # copies of one set
+        (5, 10, 100, 0, 3),  # hot, so its partners may be elsewhere
+    ]
+    prefixes = spark.createDataFrame(rows, "gram long, node long, n int, pos int, part short")
+    found = ngram_join._with_partner(prefixes, 90).select("gram", "node").collect()
+    assert sorted(map(tuple, found)) == [(2, 10), (2, 12), (3, 12), (5, 10)]
