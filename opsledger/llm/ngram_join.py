@@ -282,10 +282,14 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
 
     def similar(pairs: DataFrame, step: str) -> DataFrame:
         # Most pairs are told apart by their spreads; only the sets of the others are moved.
+        if pairs.isEmpty():
+            return pairs
         for end, side in (("a", "left"), ("b", "right")):
             known = compared.select(F.col("node").alias(end), F.col("n_shingles").alias(f"{side}_n"), F.col("detail").alias(f"{side}_detail"))
             pairs = pairs.join(known, end)
         pairs = stage(pairs.mapInArrow(_close(percent), "a long, b long"), folder, f"close-{step}")
+        if pairs.isEmpty():
+            return pairs
         sets = sets_of(pairs, step)
         left = sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
         right = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
@@ -312,6 +316,8 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
     for step in count(1):
         if found.isEmpty():
             break
+        if step > 1:
+            links, labels = links.unionByName(found), connected(labels.unionByName(found), f"{folder}/groups-{step - 1}")
         degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
         named = stage(grouped(), folder, f"grouped-{step}")
         first = Window.partitionBy("gram").orderBy(F.desc("links"), "node")
@@ -321,7 +327,6 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
         pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), folder, f"pairs-{step}")
         drop_staged(spark, folder, f"grouped-{step}")
         tested, found = tested.unionByName(pairs), similar(pairs, str(step))
-        links, labels = links.unionByName(found), connected(labels.unionByName(found), f"{folder}/groups-{step}")
 
     # All pairs of groups that are still apart.
     tops = grouped()
@@ -332,7 +337,8 @@ def _linked_sets(docs: DataFrame, folder: str, size: int, percent: int) -> DataF
     rest = named.alias("x").join(named.alias("y"), apart & _may_link("x", "y", percent))
     rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     found = similar(stage(rest.join(tested, ["a", "b"], "left_anti"), folder, "pairs-rest"), "rest")
-    labels = connected(labels.unionByName(found), f"{folder}/groups-rest")
+    if not found.isEmpty():
+        labels = connected(labels.unionByName(found), f"{folder}/groups-rest")
 
     tops = profile.join(labels.select(F.col("a").alias("node"), "b"), "node", "left")
     tops = stage(tops.select("doc_id", "digest", "n_shingles", F.coalesce("b", "node").alias("top")), folder, "tops")
